@@ -67,3 +67,38 @@ def paginate(df: DataFrame, order: list[Column], start: int = 0, length: int = 1
         return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + start).cast("long"))
     numbered = number_rows(df, order, name)
     return numbered.where((F.col(name) > start) & (F.col(name) <= start + length))
+
+
+def prefix_sums(df: DataFrame, by: list[str], order: str, values: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``<v>_before``: the sum of ``v`` over rows of the same ``by`` group that
+    come strictly earlier in ``order`` (ascending, unique within the group).
+
+    Distributed: rows are range-partitioned on (by, order) and materialised; each
+    range partition's totals form a small table whose exclusive prefix gives the
+    partition offsets; the running sum inside a partition is a window over one
+    range partition's slice. No group is ever gathered in a single task.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by] + [F.col(order)]
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .withColumn("__part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy("__part", *by).agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    # One row per (range partition, group): small, so windowing and broadcasting it is safe.
+    w_parts = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "__part", *by, *[F.coalesce(F.sum(f"__t_{v}").over(w_parts), F.lit(0)).alias(f"__o_{v}") for v in values]
+    )
+    w_rows = Window.partitionBy("__part", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(
+        "*", *[F.coalesce(F.sum(v).over(w_rows), F.lit(0)).alias(f"__l_{v}") for v in values]
+    )
+    joined = local.join(F.broadcast(offsets), ["__part", *by])
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col(f"__o_{v}") + F.col(f"__l_{v}")).alias(f"{v}_before") for v in values],
+    )
