@@ -217,6 +217,29 @@ def hourly_partials_stream(records: DataFrame) -> DataFrame:
     )
 
 
+# Arrival-time watermark of the per-minute counters: the request stream arrives in
+# received_at order, so minutes older than this can no longer change.
+ARRIVAL_SLACK = "10 minutes"
+
+
+def _minute(c: str = "received_at") -> F.Column:
+    return F.window(c, "1 minute").start.alias("minute_start")
+
+
+def minute_delivery_partials(requests: DataFrame) -> DataFrame:
+    """Deliveries per arrival minute and request (raw stream, repeats included)."""
+    return (
+        requests.withWatermark("received_at", ARRIVAL_SLACK)
+        .groupBy(_minute(), "request_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def minute_new_partials(records: DataFrame) -> DataFrame:
+    """First deliveries of records per arrival minute (landed stream)."""
+    return records.withWatermark("received_at", ARRIVAL_SLACK).groupBy(_minute()).agg(F.count(F.lit(1)).alias("n_new"))
+
+
 # ---- jobs over a table folder ----------------------------------------------------
 
 
@@ -266,6 +289,22 @@ def run_stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_stream_minute_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    base, store = _landed(spark, folder)
+    raw = table_stream(spark, folder, LIVE_REQUESTS_SCHEMA, "live_requests*.parquet")
+    _upsert_batches(minute_delivery_partials(raw), f"{base}/minute_deliveries", f"{base}/ck/minute_deliveries")
+    _upsert_batches(minute_new_partials(landed_stream(spark, store)), f"{base}/minute_new", f"{base}/ck/minute_new")
+    deliveries = (
+        latest_versions(f"{base}/minute_deliveries", spark, ["minute_start", "request_id"])
+        .groupBy("minute_start")
+        .agg(F.sum("n").cast("long").alias("n_deliveries"), F.count(F.lit(1)).alias("n_requests"))
+    )
+    new = latest_versions(f"{base}/minute_new", spark, ["minute_start"])
+    return deliveries.join(new, "minute_start", "left").select(
+        "minute_start", "n_deliveries", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"), "n_requests"
+    )
+
+
 def run_stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     base, store = _landed(spark, folder)
     _upsert_batches(hourly_partials_stream(landed_stream(spark, store)), f"{base}/hourly", f"{base}/ck/hourly")
@@ -341,3 +380,13 @@ FROM (SELECT *, {VALID_TIME_SQL} AS tx_time FROM ({_FIRST_SQL}))
 WHERE tx_time IS NOT NULL AND epoch_us(received_at) - epoch_us(tx_time) <= 7200000000
 GROUP BY 1
 """
+
+STREAM_MINUTE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT time_bucket(INTERVAL 1 MINUTE, received_at) AS minute_start, count(*) AS n_deliveries,
+                  count(DISTINCT request_id) AS n_requests FROM live_requests GROUP BY 1),
+f AS (SELECT time_bucket(INTERVAL 1 MINUTE, received_at) AS minute_start, count(*) AS n_new
+      FROM ({_FIRST_SQL}) GROUP BY 1)
+SELECT d.minute_start, CAST(n_deliveries AS BIGINT) AS n_deliveries, CAST(coalesce(n_new, 0) AS BIGINT) AS n_new,
+       CAST(n_requests AS BIGINT) AS n_requests
+FROM d LEFT JOIN f USING (minute_start)
+"""
