@@ -68,13 +68,29 @@ class LogisticModel:
         return [(inputs[t.name].cast("double") - F.lit(t.mean)) / F.lit(t.std) for t in self.terms]
 
 
-def model_inputs(time_col: str = "tx_datetime", amount_col: str = "tx_amount") -> dict[str, Column]:
-    """Input expressions of every known term, from raw time text and amount."""
-    inputs = dict(time_feature_columns(valid_time(time_col)))
+INPUT_PREFIX = "__in_"
+
+
+def model_inputs(amount_col: str = "tx_amount") -> dict[str, Column]:
+    """References to the input columns that ``with_model_inputs`` adds."""
+    inputs = {t: F.col(f"{INPUT_PREFIX}{t}") for t in TIME_TERMS}
     inputs["tx_amount"] = F.col(amount_col)
     return inputs
 
 
+def with_model_inputs(df: DataFrame, time_col: str = "tx_datetime", parsed: bool = False) -> DataFrame:
+    """Add every time input once per row (``__in_<term>``).
+
+    The time text is parsed in one projection and the features are derived from
+    that column, so the pattern check and parse run once per row however many
+    models and terms use them.
+    """
+    t = F.col(time_col) if parsed else valid_time(time_col)
+    with_time = df.withColumn(f"{INPUT_PREFIX}time", t)
+    feats = time_feature_columns(F.col(f"{INPUT_PREFIX}time"))
+    return with_time.withColumns({f"{INPUT_PREFIX}{name}": c for name, c in feats.items()})
+
+
 def scorable(time_col: str = "tx_datetime", amount_col: str = "tx_amount") -> Column:
     """Rows that carry every input a model can use: a valid time and a numeric amount."""
     return valid_time(time_col).isNotNull() & amount_is_number(amount_col)
@@ -140,6 +156,7 @@ def score_models(rows: DataFrame, models: list[LogisticModel], keep: list[str])
     All models are evaluated in the same pass over ``rows`` and exploded, so the
     transactions are read once per chunk of models, not once per model.
     """
+    rows = with_model_inputs(rows)
     inputs = model_inputs()
     parts = []
     for group in chunks(models):
@@ -165,3 +182,18 @@ def model_terms_frame(spark, model: LogisticModel) -> DataFrame:
     rows = [(model.name, INTERCEPT, None, None, float(model.intercept))]
     rows += [(model.name, t.name, t.mean, t.std, t.coefficient) for t in model.terms]
     return spark.createDataFrame(rows, "model_name string, term string, mean double, std double, coefficient double")
+
+
+def with_class_percentages(scored: DataFrame, probability: str = "probability") -> DataFrame:
+    """From an MLlib ``probability`` vector: ``not_fraud`` and ``fraud`` on a 0-100 scale."""
+    from pyspark.ml.functions import vector_to_array
+
+    arr = vector_to_array(F.col(probability))
+    return scored.withColumn("not_fraud", arr[0] * 100.0).withColumn("fraud", arr[1] * 100.0)
+
+
+def with_fraud_probability(scored: DataFrame, probability: str = "probability") -> DataFrame:
+    """From an MLlib ``probability`` vector: ``fraud_probability`` on a 0-1 scale."""
+    from pyspark.ml.functions import vector_to_array
+
+    return scored.withColumn("fraud_probability", vector_to_array(F.col(probability))[1])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.session import ensure_checkpoint_dir
+from txlens.session import materialize
 
 # Pages ending beyond this position are cut from the distributed numbering
 # instead of a per-partition top-k that would hold start + length rows per task.
@@ -25,7 +25,6 @@ _POS_BITS = 33
 def number_rows(df: DataFrame, order: list[Column], name: str = "index", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (ties broken by input position)."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = "__tie"
     ordered = (
@@ -34,8 +33,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "index", partiti
         .sortWithinPartitions(*order, F.col(tie))
         .withColumn("__pos", F.monotonically_increasing_id())
         .drop(tie)
-        .checkpoint(eager=True)
     )
+    ordered = materialize(ordered, "numbered")
     part = F.shiftright(F.col("__pos"), _POS_BITS).alias("__part")
     counts = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range partition: a bounded table, safe to window and broadcast.
@@ -79,14 +78,9 @@ def prefix_sums(df: DataFrame, by: list[str], order: str, values: list[str], par
     range partition's slice. No group is ever gathered in a single task.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in by] + [F.col(order)]
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .withColumn("__part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id()), "ranged")
     totals = ranged.groupBy("__part", *by).agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
     # One row per (range partition, group): small, so windowing and broadcasting it is safe.
     w_parts = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.labels import label_name, percent_text
-from txlens.functions.times import month_text, valid_time
+from txlens.functions.times import in_month, month_text, parse_month_param, valid_time
 from txlens.operators.filters import browse_filter, check_customer_param, filter_customer
 from txlens.operators.ordering import number_rows, paginate
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL, VALID_TIME_SQL
@@ -79,24 +79,20 @@ def browse_count(
 ) -> DataFrame:
     """One row: ``n`` filtered rows and ``n_total`` rows of the dataset, in one scan."""
     check_customer_param(customer_id)
+    if tx_month is not None:
+        parse_month_param(tx_month)
     rows = browse_filter(transactions, dataset_id, None, None)
     match = F.lit(True)
     if customer_id is not None:
         match = match & (F.col("customer_id") == F.lit(customer_id).cast("long"))
     if tx_month is not None:
-        match = match & F.coalesce(_month_match(tx_month), F.lit(False))
+        match = match & in_month(tx_month)
     return rows.agg(
         F.count_if(F.coalesce(match, F.lit(False))).alias("n"),
         F.count(F.lit(1)).alias("n_total"),
     )
 
 
-def _month_match(tx_month: str) -> Column:
-    from txlens.functions.times import in_month
-
-    return in_month(tx_month)
-
-
 def fraud_distribution(rows: DataFrame) -> DataFrame:
     """Rows per non-null label with the percent of all labelled rows, most frequent first."""
     counts = rows.where(F.col("tx_fraud").isNotNull()).groupBy("tx_fraud").agg(F.count(F.lit(1)).alias("n"))

@@ -91,16 +91,11 @@ def ingest_uploads(
 
 def score_uploads(lines: DataFrame, model) -> DataFrame:
     """Score the good lines that carry an amount, without storing or registering them."""
-    from txlens.functions.model import model_inputs
+    from txlens.functions.model import model_inputs, with_model_inputs
 
     rows, _ = parse_uploads(lines)
-    rows = rows.where(F.col("tx_amount").isNotNull())
-    inputs = model_inputs()
-    t = F.col("tx_datetime")
-    from txlens.functions.times import time_feature_columns
-
-    inputs.update(time_feature_columns(t))
-    p = model.probability(inputs)
+    rows = with_model_inputs(rows.where(F.col("tx_amount").isNotNull()), parsed=True)
+    p = model.probability(model_inputs())
     return rows.select(
         "upload_id",
         "line_no",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.model import LogisticModel, load_model, model_inputs, scorable
+from txlens.functions.model import LogisticModel, load_model, model_inputs, scorable, with_model_inputs
 from txlens.functions.times import time_feature_columns, valid_time
 from txlens.operators.filters import filter_dataset
 from txlens.operators.ordering import number_rows
@@ -31,7 +31,7 @@ def time_features(transactions: DataFrame) -> DataFrame:
 def feature_vectors(transactions: DataFrame, model: LogisticModel) -> DataFrame:
     """Raw and standardised inputs of each scorable row, in the model's term order."""
     inputs = model_inputs()
-    rows = transactions.where(model.complete(inputs))
+    rows = with_model_inputs(transactions).where(model.complete(inputs))
     return rows.select(
         "transaction_id",
         "dataset_id",
@@ -43,7 +43,7 @@ def feature_vectors(transactions: DataFrame, model: LogisticModel) -> DataFrame:
 def with_score(rows: DataFrame, model: LogisticModel, name: str = "fraud_probability") -> DataFrame:
     """Append the fraud probability; rows lacking a model input get null."""
     inputs = model_inputs()
-    return rows.withColumn(name, F.when(model.complete(inputs), model.probability(inputs)))
+    return with_model_inputs(rows).withColumn(name, F.when(model.complete(inputs), model.probability(inputs)))
 
 
 def prediction(p: str = "fraud_probability") -> F.Column:
@@ -52,8 +52,7 @@ def prediction(p: str = "fraud_probability") -> F.Column:
 
 
 def score_transactions(transactions: DataFrame, model: LogisticModel) -> DataFrame:
-    inputs = model_inputs()
-    scored = with_score(transactions.where(model.complete(inputs)), model)
+    scored = with_score(transactions, model).where(F.col("fraud_probability").isNotNull())
     return scored.select(
         "transaction_id",
         "dataset_id",
@@ -91,7 +90,7 @@ def score_report_rows(transactions: DataFrame, model: LogisticModel, dataset_id:
 
 def _customer_scores(transactions: DataFrame, model: LogisticModel) -> DataFrame:
     inputs = model_inputs()
-    rows = transactions.where(F.col("customer_id").isNotNull() & model.complete(inputs))
+    rows = with_model_inputs(transactions.where(F.col("customer_id").isNotNull())).where(model.complete(inputs))
     return rows.select("customer_id", model.probability(inputs).alias("p"))
 
 
@@ -117,7 +116,7 @@ def customer_fraud_probability(transactions: DataFrame, model: LogisticModel) ->
 def top_risk_transactions(transactions: DataFrame, model: LogisticModel, k: int = 100) -> DataFrame:
     """The ``k`` distinct rows with the highest fraud probability (exact repeats once)."""
     inputs = model_inputs()
-    rows = transactions.where(model.complete(inputs)).dropDuplicates()
+    rows = with_model_inputs(transactions.where(scorable()).dropDuplicates()).where(model.complete(inputs))
     scored = rows.select(
         "transaction_id", "dataset_id", "customer_id", "tx_amount", model.probability(inputs).alias("fraud_probability")
     )
@@ -291,3 +290,21 @@ SELECT transaction_id, dataset_id, customer_id, tx_amount, tx_fraud,
        CAST(day(t) AS INTEGER) AS tx_day, CAST(month(t) AS INTEGER) AS tx_month_num
 FROM (SELECT *, {VALID_LOCAL_TIME_SQL} AS t FROM card_transactions)
 """
+
+
+def score_file(spark: SparkSession, path: str, model: LogisticModel) -> DataFrame:
+    """Score headed transaction CSV files (one or many records, label optional) without storing them.
+
+    Header names are matched case-insensitively; a blank first header (a leftover
+    index column) is dropped.
+    """
+    from txlens.operators.filters import drop_index_column
+    from txlens.sources.tables import read_transactions_csv
+
+    raw = read_transactions_csv(spark, path)
+    named = drop_index_column(raw.toDF(*[c.strip().lower() for c in raw.columns]))
+    if "tx_datetime" in named.columns:
+        named = named.withColumn("tx_datetime", F.date_format("tx_datetime", "yyyy-MM-dd HH:mm:ss"))
+    keep = [c for c in ("transaction_id", "customer_id", "tx_fraud") if c in named.columns]
+    scored = with_score(named, model)
+    return scored.select(*keep, "fraud_probability", prediction().alias("prediction"))

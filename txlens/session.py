@@ -50,3 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/txlens/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and scan it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only once
+    (a reliable RDD checkpoint runs the lineage a second time to write it), and the
+    written table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

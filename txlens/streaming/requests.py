@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from txlens.functions.model import LogisticModel, load_model, model_inputs
+from txlens.functions.model import LogisticModel, load_model, model_inputs, with_model_inputs
 from txlens.functions.times import valid_time
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL, VALID_TIME_SQL
 from txlens.session import scratch_path
@@ -125,7 +125,7 @@ def _append(frame: DataFrame, path: str, checkpoint: str) -> None:
 def scored_stream(records: DataFrame, model: LogisticModel) -> DataFrame:
     inputs = model_inputs()
     p = F.when(model.complete(inputs), model.probability(inputs))
-    return records.withColumn("fraud_probability", p).withColumn(
+    return with_model_inputs(records).withColumn("fraud_probability", p).withColumn(
         "prediction", F.when(F.col("fraud_probability").isNotNull(), (F.col("fraud_probability") > 0.5).cast("int"))
     )
 
@@ -185,7 +185,8 @@ def latest_versions(path: str, spark: SparkSession, key: list[str]) -> DataFrame
 
 def customer_risk_stream(records: DataFrame, model: LogisticModel) -> DataFrame:
     inputs = model_inputs()
-    scored = records.where(F.col("customer_id").isNotNull() & model.complete(inputs)).select(
+    rows = with_model_inputs(records.where(F.col("customer_id").isNotNull()))
+    scored = rows.where(model.complete(inputs)).select(
         "customer_id", model.probability(inputs).alias("p")
     )
     return scored.groupBy("customer_id").agg(
