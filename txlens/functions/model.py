@@ -64,6 +64,19 @@ class LogisticModel:
             ok = ok & (amount_is_number(x) if t.name == "tx_amount" else x.isNotNull())
         return ok
 
+    def has_inputs(self, time_col: str = "tx_datetime", amount_col: str = "tx_amount") -> Column:
+        """The same test on the raw columns, for filtering before inputs are derived.
+
+        Filtering on derived inputs would be pushed below their projection and
+        re-evaluate the time parse inside the filter.
+        """
+        ok = F.lit(True)
+        if any(t.name == "tx_amount" for t in self.terms):
+            ok = ok & amount_is_number(amount_col)
+        if any(t.name in TIME_TERMS for t in self.terms):
+            ok = ok & valid_time(time_col).isNotNull()
+        return ok
+
     def scaled(self, inputs: dict[str, Column]) -> list[Column]:
         return [(inputs[t.name].cast("double") - F.lit(t.mean)) / F.lit(t.std) for t in self.terms]
 

@@ -10,10 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.model import LogisticModel, load_model, model_inputs, scorable, with_model_inputs
+from txlens.functions.model import (
+    TIME_TERMS,
+    LogisticModel,
+    load_model,
+    model_inputs,
+    scorable,
+    with_model_inputs,
+)
 from txlens.functions.times import time_feature_columns, valid_time
 from txlens.operators.filters import filter_dataset
 from txlens.operators.ordering import number_rows
+from txlens.session import materialize
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL
 from txlens.sources.tables import read_model_terms, read_table, read_transactions
 
@@ -31,7 +39,7 @@ def time_features(transactions: DataFrame) -> DataFrame:
 def feature_vectors(transactions: DataFrame, model: LogisticModel) -> DataFrame:
     """Raw and standardised inputs of each scorable row, in the model's term order."""
     inputs = model_inputs()
-    rows = with_model_inputs(transactions).where(model.complete(inputs))
+    rows = with_model_inputs(transactions.where(model.has_inputs()))
     return rows.select(
         "transaction_id",
         "dataset_id",
@@ -52,7 +60,7 @@ def prediction(p: str = "fraud_probability") -> F.Column:
 
 
 def score_transactions(transactions: DataFrame, model: LogisticModel) -> DataFrame:
-    scored = with_score(transactions, model).where(F.col("fraud_probability").isNotNull())
+    scored = with_score(transactions.where(model.has_inputs()), model)
     return scored.select(
         "transaction_id",
         "dataset_id",
@@ -83,15 +91,17 @@ REPORT_COLUMNS = [
 
 def score_report_rows(transactions: DataFrame, model: LogisticModel, dataset_id: int = 101) -> DataFrame:
     """One dataset's scorable rows with time features and predicted class, no model internals."""
-    rows = filter_dataset(transactions, dataset_id).where(scorable())
-    feats = time_feature_columns(valid_time("tx_datetime"))
-    return with_score(rows.withColumns(feats), model).withColumn("prediction", prediction()).select(*REPORT_COLUMNS)
+    rows = with_model_inputs(filter_dataset(transactions, dataset_id).where(scorable()))
+    feats = {name: model_inputs()[name] for name in TIME_TERMS}
+    p = model.probability(model_inputs())
+    return rows.withColumns(feats).withColumn("fraud_probability", p).withColumn("prediction", prediction()).select(
+        *REPORT_COLUMNS
+    )
 
 
 def _customer_scores(transactions: DataFrame, model: LogisticModel) -> DataFrame:
-    inputs = model_inputs()
-    rows = with_model_inputs(transactions.where(F.col("customer_id").isNotNull())).where(model.complete(inputs))
-    return rows.select("customer_id", model.probability(inputs).alias("p"))
+    rows = with_model_inputs(transactions.where(F.col("customer_id").isNotNull() & model.has_inputs()))
+    return rows.select("customer_id", model.probability(model_inputs()).alias("p"))
 
 
 def customer_risk(transactions: DataFrame, model: LogisticModel) -> DataFrame:
@@ -113,16 +123,33 @@ def customer_fraud_probability(transactions: DataFrame, model: LogisticModel) ->
     )
 
 
-def top_risk_transactions(transactions: DataFrame, model: LogisticModel, k: int = 100) -> DataFrame:
-    """The ``k`` distinct rows with the highest fraud probability (exact repeats once)."""
-    inputs = model_inputs()
-    rows = with_model_inputs(transactions.where(scorable()).dropDuplicates()).where(model.complete(inputs))
-    scored = rows.select(
-        "transaction_id", "dataset_id", "customer_id", "tx_amount", model.probability(inputs).alias("fraud_probability")
+def top_risk_transactions(transactions: DataFrame, model: LogisticModel, k: int = 100, oversample: int = 4) -> DataFrame:
+    """The ``k`` distinct rows with the highest fraud probability (exact repeats once).
+
+    The ``oversample * k`` first rows under a total order over every column are
+    taken with a per-task top-k (no shuffle of the table) and written once. Copies
+    of a row are adjacent in that order, so when those rows hold at least ``k``
+    distinct rows (or are all the rows) they contain the exact answer. Only when
+    copies crowd them out does the job fall back to de-duplicating every scorable
+    row before the top-k.
+    """
+    rows = with_model_inputs(transactions.where(model.has_inputs()))
+    scored = rows.select(*transactions.columns, model.probability(model_inputs()).alias("fraud_probability"))
+    rank_order = [F.desc("fraud_probability"), F.asc("transaction_id"), F.asc("dataset_id"), F.asc("tx_amount")]
+    tie_break = [F.col(c).asc_nulls_first() for c in transactions.columns if c not in ("transaction_id", "dataset_id", "tx_amount")]
+    limit = oversample * k
+    candidates = materialize(scored.orderBy(*rank_order, *tie_break).limit(limit), "top-risk")
+    n_rows, n_distinct = candidates.agg(F.count(F.lit(1)), F.count_distinct(F.struct(*transactions.columns))).first()
+    source = candidates if (n_rows < limit or n_distinct >= k) else scored
+    top = source.dropDuplicates(transactions.columns).orderBy(*rank_order, *tie_break).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*rank_order, *tie_break)).cast("int").alias("rank"),
+        "transaction_id",
+        "dataset_id",
+        "customer_id",
+        "tx_amount",
+        "fraud_probability",
     )
-    order = [F.desc("fraud_probability"), F.asc("transaction_id"), F.asc("dataset_id"), F.asc("tx_amount")]
-    top = scored.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *scored.columns)
 
 
 def riskiest_customers(

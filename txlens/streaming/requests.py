@@ -185,8 +185,8 @@ def latest_versions(path: str, spark: SparkSession, key: list[str]) -> DataFrame
 
 def customer_risk_stream(records: DataFrame, model: LogisticModel) -> DataFrame:
     inputs = model_inputs()
-    rows = with_model_inputs(records.where(F.col("customer_id").isNotNull()))
-    scored = rows.where(model.complete(inputs)).select(
+    rows = with_model_inputs(records.where(F.col("customer_id").isNotNull() & model.has_inputs()))
+    scored = rows.select(
         "customer_id", model.probability(inputs).alias("p")
     )
     return scored.groupBy("customer_id").agg(
