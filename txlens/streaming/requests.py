@@ -47,11 +47,25 @@ LATE_SECONDS = 2 * 3600
 
 
 def _earliest_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one record in one micro-batch -> its earliest delivery, flagged if never seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("received_at", kind="stable").iloc[[0]].copy()
+    """Rows of one record in one micro-batch -> its earliest delivery, flagged if never seen.
+
+    The rows arrive as Arrow-sized chunks and only the running earliest row and a
+    count are kept, so memory stays bounded however many copies a record has.
+    """
+    first = None
+    n = 0
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        n += len(chunk)
+        candidate = chunk.loc[[chunk["received_at"].idxmin()]]
+        if first is None or candidate["received_at"].iloc[0] < first["received_at"].iloc[0]:
+            first = candidate
+    if first is None:
+        return
+    first = first.copy()
     first["is_first"] = not state.exists
-    first["n"] = len(rows)
+    first["n"] = n
     if not state.exists:
         state.update((True,))
     yield first
