@@ -323,7 +323,7 @@ def score_file(spark: SparkSession, path: str, model: LogisticModel) -> DataFram
     """Score headed transaction CSV files (one or many records, label optional) without storing them.
 
     Header names are matched case-insensitively; a blank first header (a leftover
-    index column) is dropped.
+    index column) is dropped; rows lacking a model input are left out.
     """
     from txlens.operators.filters import drop_index_column
     from txlens.sources.tables import read_transactions_csv
@@ -333,5 +333,5 @@ def score_file(spark: SparkSession, path: str, model: LogisticModel) -> DataFram
     if "tx_datetime" in named.columns:
         named = named.withColumn("tx_datetime", F.date_format("tx_datetime", "yyyy-MM-dd HH:mm:ss"))
     keep = [c for c in ("transaction_id", "customer_id", "tx_fraud") if c in named.columns]
-    scored = with_score(named, model)
+    scored = with_score(named.where(model.has_inputs()), model)
     return scored.select(*keep, "fraud_probability", prediction().alias("prediction"))
