@@ -2,17 +2,19 @@
 
 Pipeline:
 
-1. ``land_requests`` reads the request stream and, per record (request_id,
-   transaction_id), keeps its earliest delivery. The per-record state (has this
-   record been emitted?) lives in Spark's state store via
-   ``applyInPandasWithState`` and is checkpointed with the query, so re-sends
-   and double deliveries are dropped across micro-batches and restarts. Each
-   micro-batch row carries ``is_first`` and ``n`` (deliveries of the record in the
-   batch). Rows go to a Parquet file sink partitioned by received date; the sink's
-   commit log makes the landing exactly-once.
-2. Downstream jobs read the landed folder as a stream (the file source follows the
-   sink's commit log) and apply scoring, alerting, quarantining or aggregation,
-   each with its own checkpoint.
+1. ``land_requests`` reads the request stream and keeps, per record
+   (request_id, transaction_id), its earliest delivery and its delivery count: a
+   streaming aggregation (``min_by`` over a struct, ``count``) whose per-record
+   state lives in Spark's state store and is checkpointed with the query. The
+   aggregation is native and combines re-sends map-side before the shuffle. Each
+   micro-batch's changed records are written under ``batch_id=<n>`` (partitioned
+   by received date), so a replayed batch overwrites its own output.
+2. ``publish_first_deliveries`` reads the landed folder as a stream. Every version
+   of a record carries the same earliest ``received_at``, so
+   ``dropDuplicatesWithinWatermark`` on the record key passes each record on
+   exactly once, into a Parquet file sink whose commit log makes it exactly-once.
+3. Consumers read the first deliveries as a stream and score, alert, quarantine or
+   aggregate (with their own event-time watermarks) under their own checkpoints.
 
 Every ``run_*`` function drains what is available (``availableNow``) and returns
 the final table as a batch DataFrame.
@@ -20,13 +22,9 @@ the final table as a batch DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txlens.functions.model import LogisticModel, load_model, model_inputs, with_model_inputs
 from txlens.functions.times import valid_time
@@ -38,43 +36,27 @@ from txlens.sources.tables import LIVE_REQUESTS_SCHEMA, read_model_terms
 RECORD_KEY = ["request_id", "transaction_id"]
 LANDED_SCHEMA = T.StructType(
     list(LIVE_REQUESTS_SCHEMA.fields)
-    + [T.StructField("is_first", T.BooleanType()), T.StructField("n", T.LongType())]
+    + [
+        T.StructField("n_deliveries", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("received_date", T.DateType()),
+    ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 # A record is late when it arrives more than this long after its transaction time.
 LATE_AFTER = "2 hours"
 LATE_SECONDS = 2 * 3600
+# How far behind the newest first delivery a re-emitted record version may trail;
+# older versions are dropped as already passed on.
+REEMIT_SLACK = "1 hour"
 
 
-def _earliest_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one record in one micro-batch -> its earliest delivery, flagged if never seen.
-
-    The rows arrive as Arrow-sized chunks and only the running earliest row and a
-    count are kept, so memory stays bounded however many copies a record has.
-    """
-    first = None
-    n = 0
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        n += len(chunk)
-        candidate = chunk.loc[[chunk["received_at"].idxmin()]]
-        if first is None or candidate["received_at"].iloc[0] < first["received_at"].iloc[0]:
-            first = candidate
-    if first is None:
-        return
-    first = first.copy()
-    first["is_first"] = not state.exists
-    first["n"] = n
-    if not state.exists:
-        state.update((True,))
-    yield first
-
-
-def first_delivery_stream(requests: DataFrame) -> DataFrame:
-    """Streaming frame of per-record rows, with ``is_first`` true exactly once per record."""
-    return requests.groupBy(*RECORD_KEY).applyInPandasWithState(
-        _earliest_delivery, LANDED_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def record_versions(requests: DataFrame) -> DataFrame:
+    """Streaming frame: per record, its earliest delivery and how many deliveries so far."""
+    others = [c for c in requests.columns if c not in RECORD_KEY]
+    return (
+        requests.groupBy(*RECORD_KEY)
+        .agg(F.min_by(F.struct(*others), F.col("received_at")).alias("__first"), F.count(F.lit(1)).alias("n_deliveries"))
+        .select(*RECORD_KEY, "__first.*", "n_deliveries")
     )
 
 
@@ -85,32 +67,46 @@ def _drain(query) -> None:
 
 
 def land_requests(requests: DataFrame, store_path: str, checkpoint: str) -> None:
-    """Land the request stream (dedup state + file sink), draining what is available."""
-    landed = first_delivery_stream(requests).withColumn("received_date", F.to_date("received_at"))
+    """Land the request stream (per-record state + per-batch output), draining what is available."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One writer per received date keeps the file count at one per date and batch.
+        dated = batch.withColumn("received_date", F.to_date("received_at"))
+        dated.repartition("received_date").write.mode("overwrite").partitionBy("received_date").parquet(
+            f"{store_path}/batch_id={batch_id}"
+        )
+
     query = (
-        landed.writeStream.format("parquet")
-        .option("path", store_path)
+        record_versions(requests)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("received_date")
-        .outputMode("append")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     _drain(query)
 
 
-def landed_stream(spark: SparkSession, store_path: str) -> DataFrame:
-    """The landed records as a stream, first deliveries only."""
-    schema = T.StructType(list(LANDED_SCHEMA.fields) + [T.StructField("received_date", T.DateType())])
-    return spark.readStream.schema(schema).parquet(store_path).where(F.col("is_first"))
+def publish_first_deliveries(spark: SparkSession, store_path: str, firsts_path: str, checkpoint: str) -> None:
+    """Pass each landed record on once (its earliest delivery) into ``firsts_path``."""
+    versions = spark.readStream.schema(LANDED_SCHEMA).option("basePath", store_path).parquet(store_path)
+    firsts = (
+        versions.withWatermark("received_at", REEMIT_SLACK)
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
+        .select(*[f.name for f in LIVE_REQUESTS_SCHEMA.fields])
+    )
+    _append(firsts, firsts_path, checkpoint)
+
+
+def landed_stream(spark: SparkSession, firsts_path: str) -> DataFrame:
+    """First deliveries as a stream: every record exactly once."""
+    return spark.readStream.schema(LIVE_REQUESTS_SCHEMA).parquet(firsts_path)
 
 
 def request_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The landed table: one row per record with its parsed time and total deliveries."""
-    landed = spark.read.parquet(store_path)
-    deliveries = landed.groupBy(*RECORD_KEY).agg(F.sum("n").alias("n_deliveries"))
-    first = landed.where(F.col("is_first"))
-    return first.join(deliveries, RECORD_KEY).select(
+    latest = latest_versions(store_path, spark, RECORD_KEY)
+    return latest.select(
         "request_id",
         "transaction_id",
         "received_at",
@@ -259,10 +255,12 @@ def minute_new_partials(records: DataFrame) -> DataFrame:
 
 
 def _landed(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Run the landing and first-delivery stages; returns (run folder, first deliveries folder)."""
     base = scratch_path(spark, "requests")
     store = f"{base}/store"
     land_requests(table_stream(spark, folder, LIVE_REQUESTS_SCHEMA, "live_requests*.parquet"), store, f"{base}/ck/land")
-    return base, store
+    publish_first_deliveries(spark, store, f"{base}/firsts", f"{base}/ck/firsts")
+    return base, f"{base}/firsts"
 
 
 def _model(spark: SparkSession, folder: str, name: str = "amount_time_v1") -> LogisticModel:
@@ -270,34 +268,36 @@ def _model(spark: SparkSession, folder: str, name: str = "amount_time_v1") -> Lo
 
 
 def run_stream_request_store(spark: SparkSession, folder: str) -> DataFrame:
-    _, store = _landed(spark, folder)
+    base = scratch_path(spark, "requests")
+    store = f"{base}/store"
+    land_requests(table_stream(spark, folder, LIVE_REQUESTS_SCHEMA, "live_requests*.parquet"), store, f"{base}/ck/land")
     return request_store(spark, store)
 
 
 def run_stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
-    base, store = _landed(spark, folder)
-    _append(score_request_stream(landed_stream(spark, store), model), f"{base}/scores", f"{base}/ck/scores")
+    base, firsts = _landed(spark, folder)
+    _append(score_request_stream(landed_stream(spark, firsts), model), f"{base}/scores", f"{base}/ck/scores")
     return spark.read.parquet(f"{base}/scores")
 
 
 def run_stream_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
-    base, store = _landed(spark, folder)
-    _append(fraud_alert_stream(landed_stream(spark, store), model), f"{base}/alerts", f"{base}/ck/alerts")
+    base, firsts = _landed(spark, folder)
+    _append(fraud_alert_stream(landed_stream(spark, firsts), model), f"{base}/alerts", f"{base}/ck/alerts")
     return spark.read.parquet(f"{base}/alerts")
 
 
 def run_stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
-    base, store = _landed(spark, folder)
-    _append(late_record_stream(landed_stream(spark, store)), f"{base}/late", f"{base}/ck/late")
+    base, firsts = _landed(spark, folder)
+    _append(late_record_stream(landed_stream(spark, firsts)), f"{base}/late", f"{base}/ck/late")
     return spark.read.parquet(f"{base}/late")
 
 
 def run_stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
-    base, store = _landed(spark, folder)
-    _upsert_batches(customer_risk_stream(landed_stream(spark, store), model), f"{base}/risk", f"{base}/ck/risk")
+    base, firsts = _landed(spark, folder)
+    _upsert_batches(customer_risk_stream(landed_stream(spark, firsts), model), f"{base}/risk", f"{base}/ck/risk")
     latest = latest_versions(f"{base}/risk", spark, ["customer_id"])
     return latest.select(
         "customer_id", "n_scored", (F.col("sum_p") / F.col("n_scored")).alias("fraud_probability"), "max_probability"
@@ -305,10 +305,10 @@ def run_stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_minute_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    base, store = _landed(spark, folder)
+    base, firsts = _landed(spark, folder)
     raw = table_stream(spark, folder, LIVE_REQUESTS_SCHEMA, "live_requests*.parquet")
     _upsert_batches(minute_delivery_partials(raw), f"{base}/minute_deliveries", f"{base}/ck/minute_deliveries")
-    _upsert_batches(minute_new_partials(landed_stream(spark, store)), f"{base}/minute_new", f"{base}/ck/minute_new")
+    _upsert_batches(minute_new_partials(landed_stream(spark, firsts)), f"{base}/minute_new", f"{base}/ck/minute_new")
     deliveries = (
         latest_versions(f"{base}/minute_deliveries", spark, ["minute_start", "request_id"])
         .groupBy("minute_start")
@@ -321,8 +321,8 @@ def run_stream_minute_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    base, store = _landed(spark, folder)
-    _upsert_batches(hourly_partials_stream(landed_stream(spark, store)), f"{base}/hourly", f"{base}/ck/hourly")
+    base, firsts = _landed(spark, folder)
+    _upsert_batches(hourly_partials_stream(landed_stream(spark, firsts)), f"{base}/hourly", f"{base}/ck/hourly")
     partials = latest_versions(f"{base}/hourly", spark, ["window_start", "cust"])
     return partials.groupBy("window_start").agg(
         F.sum("n").cast("long").alias("n"),
