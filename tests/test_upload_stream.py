@@ -15,6 +15,12 @@ def test_stream_equals_batch(spark, sf001):
     assert _key(got.collect()) == _key(rows.select(*got.columns).collect())
 
 
+def test_stream_rejects_equal_batch(spark, sf001):
+    got = uploads.run_stream_upload_rejects(spark, sf001)
+    _, rejects = parse_uploads(read_table(spark, sf001, "upload_lines"))
+    assert _key(got.collect()) == _key(rejects.select(*got.columns).collect())
+
+
 def test_headers_after_data_and_restart(spark, sf0001, scratch_dir):
     """Data lines arrive before their header; a third run with nothing new changes nothing."""
     lines = read_table(spark, sf0001, "upload_lines")

@@ -175,25 +175,17 @@ def tx_dates(transactions: DataFrame) -> DataFrame:
 def invalid_times(transactions: DataFrame) -> DataFrame:
     """Per dataset: rows, null times, invalid times and the distinct invalid texts.
 
-    Distinct bad texts are found with a grouped de-duplication first, so the
-    per-dataset list only gathers distinct values.
+    One aggregate per dataset: the counts are algebraic and the set gathers only
+    invalid texts, whose distinct values are the result itself, so each task
+    sends one small partial row per dataset.
     """
-    flagged = transactions.select(
-        "dataset_id",
-        "tx_datetime",
-        (F.col("tx_datetime").isNotNull() & valid_time("tx_datetime").isNull()).alias("bad"),
-    )
-    per_text = flagged.groupBy("dataset_id", "tx_datetime", "bad").agg(F.count(F.lit(1)).alias("n"))
-    return per_text.groupBy("dataset_id").agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("tx_datetime").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
-        F.coalesce(F.sum(F.when(F.col("bad"), F.col("n"))), F.lit(0)).cast("long").alias("n_invalid"),
-        F.array_sort(
-            F.coalesce(
-                F.collect_list(F.when(F.col("bad"), F.col("tx_datetime"))),
-                F.array().cast("array<string>"),
-            )
-        ).alias("bad_values"),
+    text = F.col("tx_datetime")
+    bad = text.isNotNull() & valid_time(text).isNull()
+    return transactions.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(text.isNull()).alias("n_null"),
+        F.count_if(bad).alias("n_invalid"),
+        F.array_sort(F.collect_set(F.when(bad, text))).alias("bad_values"),
     )
 
 
