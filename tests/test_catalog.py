@@ -52,3 +52,27 @@ def test_store_and_purge(spark, sf001, scratch_dir):
     assert spark.table("store_test_a").count() == want[0][0] - n_removed
     again = catalog.purge_deleted_datasets(log, spark.table("store_test_a"), None).collect()
     assert all(r["n_removed"] == 0 for r in again)
+
+
+def test_catalog_table_merge_and_replay(spark, sf001, scratch_dir):
+    log = read_table(spark, sf001, "dataset_log")
+    first = log.where(log.log_id <= 25)
+    catalog.merge_into_catalog(first, "registry_test", f"{scratch_dir}/registry")
+    catalog.merge_into_catalog(log, "registry_test")
+    again = catalog.merge_into_catalog(log, "registry_test")
+    assert_same(again, sf001, catalog.DATASET_CATALOG_SQL)
+
+
+def test_ingest_registers_uploads(spark, sf0001, scratch_dir):
+    from txlens.plans import ingest
+
+    lines = read_table(spark, sf0001, "upload_lines")
+    log_path = f"{scratch_dir}/log"
+    ingest.register_uploads(lines, log_path)
+    ingest.register_uploads(lines, log_path)
+    log = spark.read.parquet(log_path)
+    accepted = {r["upload_id"] for r in ingest.upload_headers(lines).where("accepted").collect()}
+    assert {r["dataset_id"] for r in log.collect()} == accepted
+    assert log.count() == len(accepted) == log.select("log_id").distinct().count()
+    current = {r["dataset_id"] for r in catalog.dataset_catalog(log).collect()}
+    assert current == accepted

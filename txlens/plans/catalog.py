@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txlens.functions.times import month_text, valid_time
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL, VALID_TIME_SQL
-from txlens.session import scratch_path
+from txlens.session import materialize, scratch_path
 from txlens.sources.tables import read_table, read_transactions
 
 STATE_COLUMNS = [
@@ -104,6 +104,30 @@ def merge_actions(state: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_catalog(actions: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Merge a batch of log actions into the registry state table ``table``.
+
+    The merged state is written once under the checkpoint folder and then replaces
+    the table, so the table is never overwritten while it is being read. Replaying
+    a batch leaves the table unchanged. Returns the current datasets.
+    """
+    spark = actions.sparkSession
+    exists = spark.catalog.tableExists(table)
+    state = spark.table(table) if exists else empty_state(spark)
+    merged = materialize(merge_actions(state, actions).select(*STATE_COLUMNS), "catalog-state")
+    location = _table_location(spark, table) if exists else path
+    writer = merged.write.mode("overwrite").format("parquet")
+    if location is not None:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
+    return current_datasets(spark.table(table))
+
+
+def _table_location(spark: SparkSession, table: str) -> str | None:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return None if row is None else row["data_type"]
+
+
 def current_datasets(state: DataFrame) -> DataFrame:
     return state.where(F.col("is_current")).select(*CATALOG_COLUMNS)
 
@@ -162,9 +186,9 @@ def purge_deleted_datasets(dataset_log: DataFrame, transactions: DataFrame, stor
         staging = f"{store_table}__purged"
         parts = spark.table(store_table).columns
         writer = kept.select(*parts).write.partitionBy("tx_month").format("parquet")
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {store_table}").where("col_name = 'Location'").first()
+        location = _table_location(spark, store_table)
         if location is not None:
-            writer = writer.option("path", location["data_type"].rstrip("/") + "__purged")
+            writer = writer.option("path", location.rstrip("/") + "__purged")
         writer.saveAsTable(staging)
         spark.sql(f"DROP TABLE {store_table}")
         spark.sql(f"ALTER TABLE {staging} RENAME TO {store_table}")
@@ -201,7 +225,8 @@ def store_by_month(
 
 
 def run_dataset_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return dataset_catalog(read_table(spark, folder, "dataset_log"))
+    table = _run_table_name("dataset_registry")
+    return merge_into_catalog(read_table(spark, folder, "dataset_log"), table, scratch_path(spark, table))
 
 
 def run_dataset_catalog_stats(spark: SparkSession, folder: str) -> DataFrame:

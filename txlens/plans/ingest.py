@@ -82,13 +82,39 @@ def ingest_uploads(
     new_rows.write.mode("append").partitionBy("tx_month").parquet(rows_path)
     _not_loaded(spark, rejects, rejects_path).write.mode("append").parquet(rejects_path)
     if datasets_path is not None:
-        accepted = header_info(lines).where(F.size("missing") == 0).select(
-            F.col("upload_id"), F.current_timestamp().alias("registered_at")
-        )
-        _not_loaded(spark, accepted, datasets_path).write.mode("append").parquet(datasets_path)
+        register_uploads(lines, datasets_path)
     return rows
 
 
+def register_uploads(lines: DataFrame, log_path: str) -> None:
+    """Append an 'upload' action for each accepted upload not yet registered.
+
+    Actions use the registry log's columns (``dataset_id`` = ``upload_id``), so the
+    registry fold (``catalog.merge_actions``) applies them like any other upload.
+    New log ids continue after the highest id already in the log, in upload order.
+    """
+    from txlens.operators.ordering import number_rows
+
+    spark = lines.sparkSession
+    accepted = header_info(lines).where(F.size("missing") == 0).select(F.col("upload_id").alias("dataset_id"))
+    start = 0
+    if _table_exists(spark, log_path):
+        logged = spark.read.parquet(log_path)
+        accepted = accepted.join(logged.select("dataset_id"), "dataset_id", "left_anti")
+        start = logged.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    numbered = number_rows(accepted, [F.col("dataset_id").asc()], "position")
+    actions = numbered.select(
+        (F.lit(start) + F.col("position")).cast("long").alias("log_id"),
+        "dataset_id",
+        F.lit("upload").alias("action"),
+        F.current_timestamp().alias("at"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("string").alias("description"),
+        F.lit(None).cast("string").alias("file_path"),
+    )
+    actions.write.mode("append").parquet(log_path)
+
+
 def score_uploads(lines: DataFrame, model) -> DataFrame:
     """Score the good lines that carry an amount, without storing or registering them."""
     from txlens.functions.model import model_inputs, with_model_inputs
