@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from txlens.functions.times import month_text
 from txlens.session import scratch_path
 from txlens.sources.tables import read_table
-from txlens.sources.uploads import (
-    REQUIRED_COLUMNS,
-    good_rows,
-    header_info,
-    parsed_lines,
-    rejected_lines,
-)
+from txlens.sources.uploads import good_rows, header_info, parsed_lines, rejected_lines
 
 
 def upload_headers(lines: DataFrame) -> DataFrame:
@@ -159,5 +153,3 @@ def run_upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     ingest_uploads(read_table(spark, folder, "upload_lines"), f"{base}/rows", f"{base}/rejects")
     return spark.read.parquet(f"{base}/rejects").select("upload_id", "line_no", "reason", "line")
 
-
-__all__ = ["REQUIRED_COLUMNS", "upload_headers", "parse_uploads", "ingest_uploads"]
