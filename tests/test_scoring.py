@@ -14,6 +14,7 @@ CASES = [
     (scoring.run_customer_fraud_probability, scoring.CUSTOMER_FRAUD_PROBABILITY_SQL),
     (scoring.run_top_risk_transactions, scoring.TOP_RISK_TRANSACTIONS_SQL),
     (scoring.run_riskiest_customers, scoring.RISKIEST_CUSTOMERS_SQL),
+    (scoring.run_score_requests, scoring.SCORE_REQUESTS_SQL),
     (evaluation.run_model_accuracy, evaluation.MODEL_ACCURACY_SQL),
     (evaluation.run_confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.run_calibration_bins, evaluation.CALIBRATION_BINS_SQL),

@@ -174,15 +174,18 @@ RECORD_KEY = ["request_id", "transaction_id"]
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """One row per record (request_id, transaction_id): its earliest delivery.
 
-    ``min_by`` over a struct is a partial aggregate, so re-sends and double
-    deliveries collapse inside each task before the shuffle on the record key.
+    Deliveries at the same instant are ordered by their remaining fields (nulls
+    first), so the choice is deterministic. ``min`` over a struct is a partial
+    aggregate, so re-sends and double deliveries collapse inside each task before
+    the shuffle on the record key.
     """
-    others = [c for c in requests.columns if c not in RECORD_KEY]
+    others = [c for c in requests.columns if c not in RECORD_KEY and c != "received_at"]
     first = requests.groupBy(*RECORD_KEY).agg(
-        F.min_by(F.struct(*others), F.col("received_at")).alias("__first"),
+        F.min(F.struct("received_at", *others)).alias("__first"),
         F.count(F.lit(1)).alias("n_deliveries"),
     )
-    return first.select(*RECORD_KEY, "__first.*", "n_deliveries")
+    ordered = [c for c in requests.columns if c not in RECORD_KEY]
+    return first.select(*RECORD_KEY, *[F.col(f"__first.{c}").alias(c) for c in ordered], "n_deliveries")
 
 
 def score_requests(requests: DataFrame, model: LogisticModel) -> DataFrame:
@@ -335,3 +338,32 @@ def score_file(spark: SparkSession, path: str, model: LogisticModel) -> DataFram
     keep = [c for c in ("transaction_id", "customer_id", "tx_fraud") if c in named.columns]
     scored = with_score(named.where(model.has_inputs()), model)
     return scored.select(*keep, "fraud_probability", prediction().alias("prediction"))
+
+# Earliest delivery of every posted record, ties broken by the remaining fields (nulls first).
+_FIRST_DELIVERY_SQL = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, transaction_id
+              ORDER BY received_at, tx_datetime NULLS FIRST, customer_id NULLS FIRST, terminal_id NULLS FIRST,
+                       tx_amount NULLS FIRST, tx_fraud NULLS FIRST) AS k
+    FROM live_requests) WHERE k = 1
+"""
+
+SCORE_REQUESTS_SQL = f"""
+SELECT request_id, transaction_id, received_at, customer_id, tx_fraud, p AS fraud_probability,
+       CAST(CASE WHEN p IS NULL THEN NULL WHEN p > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM (
+  SELECT f.*, CASE WHEN t IS NOT NULL AND tx_amount IS NOT NULL AND NOT isnan(tx_amount) THEN
+         1 / (1 + exp(-(m.b0 + m.ca * (tx_amount - m.ma) / m.sa + m.ch * (hour(t) - m.mh) / m.sh
+                        + m.cw * ((dayofweek(t) + 1) - m.mw) / m.sw))) END AS p
+  FROM (SELECT *, {VALID_LOCAL_TIME_SQL} AS t FROM ({_FIRST_DELIVERY_SQL})) f,
+       (SELECT max(coefficient) FILTER (WHERE term = '(intercept)') AS b0,
+               max(coefficient) FILTER (WHERE term = 'tx_amount') AS ca, max(mean) FILTER (WHERE term = 'tx_amount') AS ma,
+               max(std) FILTER (WHERE term = 'tx_amount') AS sa,
+               max(coefficient) FILTER (WHERE term = 'tx_hour') AS ch, max(mean) FILTER (WHERE term = 'tx_hour') AS mh,
+               max(std) FILTER (WHERE term = 'tx_hour') AS sh,
+               max(coefficient) FILTER (WHERE term = 'tx_day_of_week') AS cw,
+               max(mean) FILTER (WHERE term = 'tx_day_of_week') AS mw,
+               max(std) FILTER (WHERE term = 'tx_day_of_week') AS sw
+        FROM model_terms WHERE model_name = 'amount_time_v1') m
+)
+"""

@@ -4,7 +4,7 @@ Pipeline:
 
 1. ``land_requests`` reads the request stream and keeps, per record
    (request_id, transaction_id), its earliest delivery and its delivery count: a
-   streaming aggregation (``min_by`` over a struct, ``count``) whose per-record
+   streaming aggregation (minimum of a struct led by ``received_at``, ``count``) whose per-record
    state lives in Spark's state store and is checkpointed with the query. The
    aggregation is native and combines re-sends map-side before the shuffle. Each
    micro-batch's changed records are written under ``batch_id=<n>`` (partitioned
@@ -51,12 +51,17 @@ REEMIT_SLACK = "1 hour"
 
 
 def record_versions(requests: DataFrame) -> DataFrame:
-    """Streaming frame: per record, its earliest delivery and how many deliveries so far."""
-    others = [c for c in requests.columns if c not in RECORD_KEY]
+    """Streaming frame: per record, its earliest delivery and how many deliveries so far.
+
+    Deliveries at the same instant are ordered by their remaining fields (nulls
+    first), so every version of a record carries the same first delivery.
+    """
+    others = [c for c in requests.columns if c not in RECORD_KEY and c != "received_at"]
+    ordered = [c for c in requests.columns if c not in RECORD_KEY]
     return (
         requests.groupBy(*RECORD_KEY)
-        .agg(F.min_by(F.struct(*others), F.col("received_at")).alias("__first"), F.count(F.lit(1)).alias("n_deliveries"))
-        .select(*RECORD_KEY, "__first.*", "n_deliveries")
+        .agg(F.min(F.struct("received_at", *others)).alias("__first"), F.count(F.lit(1)).alias("n_deliveries"))
+        .select(*RECORD_KEY, *[F.col(f"__first.{c}").alias(c) for c in ordered], "n_deliveries")
     )
 
 
@@ -334,11 +339,14 @@ def run_stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
 # ---- DuckDB statements of the same results -----------------------------------------
 
 _FIRST_SQL = f"""
-  SELECT request_id, transaction_id, min(received_at) AS received_at,
-         arg_min(tx_datetime, received_at) AS tx_datetime, arg_min(customer_id, received_at) AS customer_id,
-         arg_min(terminal_id, received_at) AS terminal_id, arg_min(tx_amount, received_at) AS tx_amount,
-         arg_min(tx_fraud, received_at) AS tx_fraud, count(*) AS n_deliveries
-  FROM live_requests GROUP BY request_id, transaction_id
+  SELECT request_id, transaction_id, received_at, tx_datetime, customer_id, terminal_id, tx_amount, tx_fraud,
+         n_deliveries
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id, transaction_id
+                  ORDER BY received_at, tx_datetime NULLS FIRST, customer_id NULLS FIRST, terminal_id NULLS FIRST,
+                           tx_amount NULLS FIRST, tx_fraud NULLS FIRST) AS k,
+               count(*) OVER (PARTITION BY request_id, transaction_id) AS n_deliveries
+        FROM live_requests)
+  WHERE k = 1
 """
 
 STREAM_REQUEST_STORE_SQL = f"""
