@@ -22,9 +22,20 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-def test_odd_tables(spark, odd):
-    assert_same(browse.run_invalid_times(spark, odd), odd, browse.INVALID_TIMES_SQL)
-    assert_same(browse.run_export_filtered_rows(spark, odd), odd, browse.EXPORT_FILTERED_ROWS_SQL)
+ODD_CASES = [
+    (browse.run_browse_page, browse.BROWSE_PAGE_SQL),
+    (browse.run_browse_count, browse.BROWSE_COUNT_SQL),
+    (browse.run_browse_distribution, browse.BROWSE_DISTRIBUTION_SQL),
+    (browse.run_export_filtered_rows, browse.EXPORT_FILTERED_ROWS_SQL),
+    (browse.run_customer_history, browse.CUSTOMER_HISTORY_SQL),
+    (browse.run_tx_dates, browse.TX_DATES_SQL),
+    (browse.run_invalid_times, browse.INVALID_TIMES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_tables(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
 
 
 def test_bad_parameters_raise(spark, sf0001):

@@ -155,6 +155,10 @@ def customer_history(transactions: DataFrame, customer_id: int = 0) -> DataFrame
         F.col("row_index").asc_nulls_first(),
         F.col("tx_amount").asc_nulls_first(),
         F.col("tx_fraud").asc_nulls_first(),
+        # Beyond the review order: the remaining columns, so numbering is deterministic.
+        F.col("terminal_id").asc_nulls_first(),
+        F.col("tx_fraud_scenario").asc_nulls_first(),
+        F.col("tx_datetime").asc_nulls_first(),
     ]
     return number_rows(rows, order, "seq").select(*HISTORY_COLUMNS)
 
@@ -271,7 +275,8 @@ FROM ({_BROWSE_ROWS_SQL})
 
 CUSTOMER_HISTORY_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY tx_time NULLS LAST, transaction_id NULLS FIRST,
-         dataset_id NULLS FIRST, row_index NULLS FIRST, tx_amount NULLS FIRST, tx_fraud NULLS FIRST) AS BIGINT) AS seq,
+         dataset_id NULLS FIRST, row_index NULLS FIRST, tx_amount NULLS FIRST, tx_fraud NULLS FIRST,
+         terminal_id NULLS FIRST, tx_fraud_scenario NULLS FIRST, tx_datetime NULLS FIRST) AS BIGINT) AS seq,
        transaction_id, dataset_id, tx_time, terminal_id, tx_amount, tx_fraud
 FROM (SELECT *, {VALID_TIME_SQL} AS tx_time FROM card_transactions WHERE customer_id = 0)
 """
