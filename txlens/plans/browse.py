@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txlens.functions.labels import label_name, percent_text
 from txlens.functions.times import in_month, month_text, parse_month_param, valid_time
 from txlens.operators.filters import browse_filter, check_customer_param, filter_customer
 from txlens.operators.ordering import number_rows, paginate
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL, VALID_TIME_SQL
+from txlens.session import scratch_path
 from txlens.sources.storage import write_result
 from txlens.sources.tables import read_transactions
 
@@ -48,6 +50,23 @@ PAGE_COLUMNS = [
 ]
 
 
+# Types of the page / export columns, for reading written results back.
+PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("index", T.LongType()),
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("dataset_id", T.LongType()),
+        T.StructField("tx_date", T.DateType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("terminal_id", T.LongType()),
+        T.StructField("tx_amount", T.DoubleType()),
+        T.StructField("tx_fraud", T.IntegerType()),
+        T.StructField("tx_fraud_scenario", T.IntegerType()),
+        T.StructField("tx_month", T.StringType()),
+    ]
+)
+
+
 def page_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in PAGE_ORDER_COLUMNS]
 
@@ -208,8 +227,11 @@ def run_browse_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return browse_distribution(read_transactions(spark, folder))
 
 
-def run_export_filtered_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return export_filtered_rows(read_transactions(spark, folder))
+def run_export_filtered_rows(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Export with default filters into a fresh folder and read the written rows back."""
+    path = scratch_path(spark, "export")
+    export_filtered_rows(read_transactions(spark, folder), path=path, fmt=fmt)
+    return spark.read.schema(PAGE_SCHEMA).option("header", True).format(fmt).load(path)
 
 
 def run_customer_history(spark: SparkSession, folder: str) -> DataFrame:
