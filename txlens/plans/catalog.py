@@ -200,22 +200,21 @@ def store_by_month(
     table: str,
     path: str | None = None,
     comment: str = "Card transactions partitioned by transaction month (MM-yyyy)",
-    spread: int = 8,
 ) -> DataFrame:
     """Store every row with its parsed time in a table partitioned by ``tx_month``.
 
-    Rows are spread over ``spread`` tasks per month before writing, so a busy
-    month is written in parallel and no task writes files for every month. Fails
-    if the table exists. Returns the stored row count per month, read back from
-    the table.
+    Rows are clustered by month with a ``rebalance`` hint before writing: adaptive
+    execution splits a busy month over as many writer tasks as its size needs and
+    merges small ones, so files stay near the advisory size and no task writes
+    files for every month. Fails if the table exists. Returns the stored row count
+    per month, read back from the table.
     """
     spark = transactions.sparkSession
     if spark.catalog.tableExists(table):
         raise ValueError(f"table {table} already exists")
     t = valid_time("tx_datetime")
     rows = transactions.withColumn("tx_time", t).withColumn("tx_month", month_text(t))
-    salt = F.pmod(F.xxhash64(*transactions.columns), F.lit(spread))
-    writer = rows.repartition("tx_month", salt).write.partitionBy("tx_month").format("parquet")
+    writer = rows.hint("rebalance", "tx_month").write.partitionBy("tx_month").format("parquet")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

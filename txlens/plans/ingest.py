@@ -73,7 +73,7 @@ def ingest_uploads(
     spark = lines.sparkSession
     rows, rejects = parse_uploads(lines)
     new_rows = _not_loaded(spark, rows.withColumn("tx_month", month_text("tx_datetime")), rows_path)
-    new_rows.write.mode("append").partitionBy("tx_month").parquet(rows_path)
+    new_rows.hint("rebalance", "tx_month").write.mode("append").partitionBy("tx_month").parquet(rows_path)
     _not_loaded(spark, rejects, rejects_path).write.mode("append").parquet(rejects_path)
     if datasets_path is not None:
         register_uploads(lines, datasets_path)

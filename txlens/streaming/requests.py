@@ -75,9 +75,11 @@ def land_requests(requests: DataFrame, store_path: str, checkpoint: str) -> None
     """Land the request stream (per-record state + per-batch output), draining what is available."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One writer per received date keeps the file count at one per date and batch.
-        dated = batch.withColumn("received_date", F.to_date("received_at"))
-        dated.repartition("received_date").write.mode("overwrite").partitionBy("received_date").parquet(
+        # One writer per received date: a micro-batch is bounded by the trigger size and
+        # usually spans one or two dates, so this gives one file per date and batch.
+        writers = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dated = batch.withColumn("received_date", F.to_date("received_at")).repartition(writers, "received_date")
+        dated.write.mode("overwrite").partitionBy("received_date").parquet(
             f"{store_path}/batch_id={batch_id}"
         )
 
