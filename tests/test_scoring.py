@@ -90,3 +90,12 @@ def test_top_risk_with_many_copies_at_the_top(spark, sf0001):
     want = [(r["transaction_id"], r["dataset_id"], r["customer_id"], r["tx_amount"]) for r in rows[:10]]
     assert [g[0] for g in got] == list(range(1, 11))
     assert [g[1:5] for g in got] == want
+
+
+def test_alert_threshold_exact_share(spark):
+    # Made-up scores: 10 fraud rows; with a 70% target exactly 7 must be caught.
+    rows = [("m", 1, p / 100) for p in range(90, 100)] + [("m", 0, 0.5), ("m", 0, 0.925)]
+    df = spark.createDataFrame(rows, "model_name string, tx_fraud int, p double")
+    r = evaluation.alert_threshold(df, min_recall=0.7).collect()[0]
+    assert abs(r["threshold"] - 0.93) < 1e-12
+    assert r["n_alerts"] == 7 and abs(r["recall"] - 0.7) < 1e-12 and r["precision"] == 1.0
