@@ -6,6 +6,8 @@ states across tasks, so a hot customer never forces its rows into one task.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,9 @@ def heavy_hitter_customers(transactions: DataFrame, min_share: float = 0.01) ->
     rows = transactions.where(F.col("customer_id").isNotNull())
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_tx"))
-    return counts.where(F.col("n_tx") >= total * min_share).select(
+    # n_tx / total >= min_share, compared exactly in integers.
+    share = Fraction(min_share).limit_denominator(1_000_000)
+    return counts.where(F.col("n_tx") * share.denominator >= total * share.numerator).select(
         "customer_id", "n_tx", (F.col("n_tx") / total).alias("share")
     )
 
