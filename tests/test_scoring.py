@@ -8,6 +8,7 @@ from txlens.sources.tables import read_model_terms, read_transactions
 
 CASES = [
     (scoring.run_time_features, scoring.TIME_FEATURES_SQL),
+    (scoring.run_feature_vectors, scoring.FEATURE_VECTORS_SQL),
     (scoring.run_score_transactions, scoring.SCORE_TRANSACTIONS_SQL),
     (scoring.run_score_report_rows, scoring.SCORE_REPORT_ROWS_SQL),
     (scoring.run_customer_risk, scoring.CUSTOMER_RISK_SQL),

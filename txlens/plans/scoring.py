@@ -367,3 +367,16 @@ FROM (
         FROM model_terms WHERE model_name = 'amount_time_v1') m
 )
 """
+
+FEATURE_VECTORS_SQL = f"""
+SELECT transaction_id, dataset_id,
+       [tx_amount, CAST(dayofweek(t) + 1 AS DOUBLE), CAST(hour(t) AS DOUBLE)] AS features,
+       [(tx_amount - m.ma) / m.sa, (CAST(dayofweek(t) + 1 AS DOUBLE) - m.mw) / m.sw,
+        (CAST(hour(t) AS DOUBLE) - m.mh) / m.sh] AS scaled_features
+FROM (SELECT *, {VALID_LOCAL_TIME_SQL} AS t FROM card_transactions) c,
+     (SELECT max(mean) FILTER (WHERE term = 'tx_amount') AS ma, max(std) FILTER (WHERE term = 'tx_amount') AS sa,
+             max(mean) FILTER (WHERE term = 'tx_day_of_week') AS mw, max(std) FILTER (WHERE term = 'tx_day_of_week') AS sw,
+             max(mean) FILTER (WHERE term = 'tx_hour') AS mh, max(std) FILTER (WHERE term = 'tx_hour') AS sh
+      FROM model_terms WHERE model_name = 'amount_time_v1') m
+WHERE t IS NOT NULL AND tx_amount IS NOT NULL AND NOT isnan(tx_amount)
+"""
