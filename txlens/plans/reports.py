@@ -48,6 +48,7 @@ def customer_month_summary(transactions: DataFrame) -> DataFrame:
 
 
 def daily_fraud_series(transactions: DataFrame) -> DataFrame:
+    """Per UTC date of the valid time: rows, labelled rows, frauds and fraud rate."""
     rows = transactions.select(valid_time("tx_datetime").cast("date").alias("tx_date"), "tx_fraud").where(
         F.col("tx_date").isNotNull()
     )
@@ -60,17 +61,20 @@ def daily_fraud_series(transactions: DataFrame) -> DataFrame:
 
 
 def fraud_by_scenario(transactions: DataFrame) -> DataFrame:
+    """Fraud scenarios among fraudulent rows, with their share of the dataset's frauds."""
     frauds = transactions.where(F.col("tx_fraud") == 1).select("dataset_id", "tx_fraud_scenario")
     counts = frauds.groupBy("dataset_id", "tx_fraud_scenario").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("percent", _share("n", "dataset_id"))
 
 
 def distinct_labels(transactions: DataFrame) -> DataFrame:
+    """Every non-null label value with its row count, validity (0 or 1) and display name."""
     counts = transactions.where(F.col("tx_fraud").isNotNull()).groupBy("tx_fraud").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("tx_fraud", "n", is_valid_label().alias("is_valid"), label_name().alias("label_name"))
 
 
 def amount_summary_by_label(transactions: DataFrame) -> DataFrame:
+    """Amount count, min, max, mean and sample std per dataset and valid label."""
     rows = transactions.where(is_valid_label() & amount_is_number())
     return rows.groupBy("dataset_id", "tx_fraud").agg(
         F.count(F.lit(1)).alias("n"),
@@ -82,6 +86,7 @@ def amount_summary_by_label(transactions: DataFrame) -> DataFrame:
 
 
 def fraud_by_hour_weekday(transactions: DataFrame) -> DataFrame:
+    """Fraud rate per hour of day and weekday (1 = Sunday) of labelled rows with a valid time."""
     t = valid_time("tx_datetime")
     rows = transactions.select(
         F.hour(t).cast("int").alias("tx_hour"), F.dayofweek(t).cast("int").alias("tx_day_of_week"), "tx_fraud"
@@ -150,6 +155,7 @@ def amount_band(c: str = "tx_amount") -> F.Column:
 
 
 def amount_band_distribution(transactions: DataFrame) -> DataFrame:
+    """Rows, frauds and fraud rate per amount band of labelled rows with a numeric amount."""
     rows = transactions.where(is_valid_label() & amount_is_number()).select(
         amount_band().alias("band"), "tx_fraud"
     )

@@ -60,6 +60,7 @@ def prediction(p: str = "fraud_probability") -> F.Column:
 
 
 def score_transactions(transactions: DataFrame, model: LogisticModel) -> DataFrame:
+    """Fraud probability, class percentages and predicted class of every row with all inputs."""
     scored = with_score(transactions.where(model.has_inputs()), model)
     return scored.select(
         "transaction_id",
@@ -116,6 +117,7 @@ def customer_risk(transactions: DataFrame, model: LogisticModel) -> DataFrame:
 
 
 def customer_fraud_probability(transactions: DataFrame, model: LogisticModel) -> DataFrame:
+    """Mean fraud probability and number of scored rows per customer."""
     return (
         _customer_scores(transactions, model)
         .groupBy("customer_id")
@@ -155,6 +157,7 @@ def top_risk_transactions(transactions: DataFrame, model: LogisticModel, k: int
 def riskiest_customers(
     transactions: DataFrame, model: LogisticModel, k: int = 50, min_scored: int = 20
 ) -> DataFrame:
+    """The ``k`` customers with the highest mean probability among those with ``min_scored`` rows."""
     per_customer = (
         _customer_scores(transactions, model)
         .groupBy("customer_id")

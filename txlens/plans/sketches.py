@@ -22,6 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_customers_per_month(transactions: DataFrame) -> DataFrame:
+    """Exact rows and approximate distinct customers (HyperLogLog++) per month."""
     rows = transactions.select(month_text(valid_time("tx_datetime")).alias("tx_month"), "customer_id").where(
         F.col("tx_month").isNotNull() & F.col("customer_id").isNotNull()
     )
@@ -32,6 +33,7 @@ def approx_customers_per_month(transactions: DataFrame) -> DataFrame:
 
 
 def amount_quantiles_by_label(transactions: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amounts per valid label."""
     rows = transactions.where(is_valid_label() & amount_is_number())
     q = F.percentile_approx("tx_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = rows.groupBy("tx_fraud").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -55,6 +57,7 @@ def heavy_hitter_customers(transactions: DataFrame, min_share: float = 0.01) ->
 
 
 def approx_median_amount_per_customer(transactions: DataFrame) -> DataFrame:
+    """Exact row count and approximate median amount per customer."""
     rows = transactions.where(F.col("customer_id").isNotNull() & amount_is_number())
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"),
