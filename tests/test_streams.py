@@ -52,3 +52,16 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, scratch_dir):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_table_stored_as_directory(spark, sf0001, scratch_dir):
+    """A table written as a folder of part files streams like a single-file table."""
+    from txlens.sources.tables import read_table
+
+    folder = f"{scratch_dir}/tables"
+    read_table(spark, sf0001, "live_requests").repartition(3).write.parquet(f"{folder}/live_requests.parquet")
+    read_table(spark, sf0001, "model_terms").write.parquet(f"{folder}/model_terms.parquet")
+    got = requests.run_stream_score_requests(spark, folder)
+    want = requests.run_stream_score_requests(spark, sf0001)
+    key = lambda rows: sorted((tuple(r) for r in rows), key=str)
+    assert key(got.collect()) == key(want.collect())

@@ -265,7 +265,7 @@ def _landed(spark: SparkSession, folder: str) -> tuple[str, str]:
     """Run the landing and first-delivery stages; returns (run folder, first deliveries folder)."""
     base = scratch_path(spark, "requests")
     store = f"{base}/store"
-    land_requests(table_stream(spark, folder, LIVE_REQUESTS_SCHEMA, "live_requests*.parquet"), store, f"{base}/ck/land")
+    land_requests(table_stream(spark, folder, "live_requests", LIVE_REQUESTS_SCHEMA), store, f"{base}/ck/land")
     publish_first_deliveries(spark, store, f"{base}/firsts", f"{base}/ck/firsts")
     return base, f"{base}/firsts"
 
@@ -277,7 +277,7 @@ def _model(spark: SparkSession, folder: str, name: str = "amount_time_v1") -> Lo
 def run_stream_request_store(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "requests")
     store = f"{base}/store"
-    land_requests(table_stream(spark, folder, LIVE_REQUESTS_SCHEMA, "live_requests*.parquet"), store, f"{base}/ck/land")
+    land_requests(table_stream(spark, folder, "live_requests", LIVE_REQUESTS_SCHEMA), store, f"{base}/ck/land")
     return request_store(spark, store)
 
 
@@ -313,7 +313,7 @@ def run_stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_minute_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     base, firsts = _landed(spark, folder)
-    raw = table_stream(spark, folder, LIVE_REQUESTS_SCHEMA, "live_requests*.parquet")
+    raw = table_stream(spark, folder, "live_requests", LIVE_REQUESTS_SCHEMA)
     _upsert_batches(minute_delivery_partials(raw), f"{base}/minute_deliveries", f"{base}/ck/minute_deliveries")
     _upsert_batches(minute_new_partials(landed_stream(spark, firsts)), f"{base}/minute_new", f"{base}/ck/minute_new")
     deliveries = (

@@ -59,7 +59,7 @@ def current_output(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def run_stream_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "upload-stream")
-    ingest_upload_stream(table_stream(spark, folder, UPLOAD_LINES_SCHEMA, "upload_lines*.parquet"), base, f"{base}/ck")
+    ingest_upload_stream(table_stream(spark, folder, "upload_lines", UPLOAD_LINES_SCHEMA), base, f"{base}/ck")
     return current_output(spark, base, "rows").select(
         "upload_id", "line_no", "transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud"
     )
@@ -68,5 +68,5 @@ def run_stream_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine side of streaming ingestion: refused uploads and bad lines with reasons."""
     base = scratch_path(spark, "upload-stream")
-    ingest_upload_stream(table_stream(spark, folder, UPLOAD_LINES_SCHEMA, "upload_lines*.parquet"), base, f"{base}/ck")
+    ingest_upload_stream(table_stream(spark, folder, "upload_lines", UPLOAD_LINES_SCHEMA), base, f"{base}/ck")
     return current_output(spark, base, "rejects").select("upload_id", "line_no", "reason", "line")
