@@ -128,3 +128,10 @@ def test_heavy_hitters(spark, sf001):
         if n < 0.005 * total:
             assert cid not in got
     assert 9999999 in got
+
+
+def test_sketches_on_odd_tables(spark, odd):
+    test_approx_customers_per_month(spark, odd)
+    test_quantiles_within_rank_bound(spark, odd)
+    test_median_per_customer_within_rank_bound(spark, odd)
+    test_heavy_hitters(spark, odd)
