@@ -216,7 +216,8 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = candidates.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
     spread = lambda salt: F.xxhash64(F.lit(salt), "id")
-    members = members.join(docs.withColumnRenamed("doc_id", "id"), "id").withColumn("block", F.pmod(spread("block"), F.col("blocks")))
+    # A sort-merge join at every size: the candidates grow with the documents.
+    members = members.hint("merge").join(docs.withColumnRenamed("doc_id", "id"), "id").withColumn("block", F.pmod(spread("block"), F.col("blocks")))
     members = materialize(members, "candidates")
     shared = F.pmod(spread("shared"), F.col("size")) < BLOCK // 10
     blocks = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
