@@ -62,6 +62,10 @@ class Shingler:
         self.powers, self.inverse = (np.concatenate([[np.uint64(1)], np.cumprod(s, dtype=np.uint64)]) for s in steps)
 
     def __call__(self, text: str | None) -> np.ndarray:
+        return np.unique(self.ordered(text))
+
+    def ordered(self, text: str | None) -> np.ndarray:
+        """Hashes of all shingles in text order."""
         data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
         if len(data) >= len(self.powers):
             self._grow(len(data))
@@ -78,7 +82,7 @@ class Shingler:
         shingle = np.full(len(word) - width + 1, width, np.uint64)
         for k in range(width):
             shingle = (shingle + word[k : len(word) - width + 1 + k]) * np.uint64(_BASE)
-        return np.unique(_mix(shingle))
+        return _mix(shingle)
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
