@@ -129,12 +129,13 @@ def load_model(model_terms: DataFrame, model_name: str) -> LogisticModel:
     rows = (
         model_terms.where(F.col("model_name") == model_name)
         .select("term", "mean", "std", "coefficient")
-        .dropDuplicates(["term"])
-        .limit(len(INPUT_TERMS) + 2)
+        .distinct()
         .collect()
     )
     if not rows:
         raise ValueError(f"no saved model named {model_name!r}")
+    if len({r["term"] for r in rows}) < len(rows):
+        raise ValueError(f"several fits are saved under the name {model_name!r}")
     return _build(model_name, rows)
 
 

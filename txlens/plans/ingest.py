@@ -9,6 +9,7 @@ write commits all of its files or none).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ def upload_headers(lines: DataFrame) -> DataFrame:
         F.coalesce("n_data_lines", F.lit(0)).cast("long").alias("n_data_lines"),
     )
 
+ROWS_SCHEMA = (
+    "upload_id bigint, line_no int, transaction_id bigint, tx_datetime timestamp, customer_id bigint, "
+    "terminal_id bigint, tx_amount double, tx_fraud int"
+)
+
 
 def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows, rejects) of the uploads in ``lines``."""
@@ -49,10 +55,12 @@ def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _not_loaded(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
@@ -143,7 +151,8 @@ def run_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     ingest_uploads(
         read_table(spark, folder, "upload_lines"), f"{base}/rows", f"{base}/rejects", f"{base}/datasets"
     )
-    return spark.read.parquet(f"{base}/rows").select(
+    # With its schema given, the table can be read where every upload was refused.
+    return spark.read.schema(ROWS_SCHEMA).parquet(f"{base}/rows").select(
         "upload_id", "line_no", "transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud"
     )
 

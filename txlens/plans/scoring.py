@@ -332,13 +332,13 @@ def score_file(spark: SparkSession, path: str, model: LogisticModel) -> DataFram
     index column) is dropped; rows lacking a model input are left out.
     """
     from txlens.operators.filters import drop_index_column
-    from txlens.sources.tables import read_transactions_csv
 
-    raw = read_transactions_csv(spark, path)
+    # Read as text: a bad value makes its row unusable, not the file.
+    raw = spark.read.option("header", True).csv(path)
     named = drop_index_column(raw.toDF(*[c.strip().lower() for c in raw.columns]))
-    if "tx_datetime" in named.columns:
-        named = named.withColumn("tx_datetime", F.date_format("tx_datetime", "yyyy-MM-dd HH:mm:ss"))
     keep = [c for c in ("transaction_id", "customer_id", "tx_fraud") if c in named.columns]
+    named = named.withColumns({c: F.col(c).try_cast("int" if c == "tx_fraud" else "bigint") for c in keep})
+    named = named.withColumn("tx_amount", F.col("tx_amount").try_cast("double"))
     scored = with_score(named.where(model.has_inputs()), model)
     return scored.select(*keep, "fraud_probability", prediction().alias("prediction"))
 

@@ -18,16 +18,18 @@ KNOWN_COLUMNS = ["TRANSACTION_ID", "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID",
 # Columns without which an upload is refused, in report order.
 REQUIRED_COLUMNS = ["TRANSACTION_ID", "TX_DATETIME", "CUSTOMER_ID", "TX_AMOUNT"]
 
-# One field: a double-quoted run ("" escapes a quote) or a run without commas,
-# each preceded by a comma (one is prepended to the line).
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-INTEGER_SHAPE = r"^-?[0-9]+$"
-DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+# One field: anything up to a comma outside double quotes, after a comma (one is
+# prepended to the line). The possessive runs keep long quoted fields off the stack.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# A field that is quoted as a whole; "" escapes a quote.
+_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
+INTEGER_SHAPE = r"\A-?[0-9]+\z"
+DECIMAL_SHAPE = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_line(c: str | Column = "line") -> Column:
     line = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def split_fields(cleaned: Column) -> Column:
@@ -36,7 +38,7 @@ def split_fields(cleaned: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+            f.rlike(_QUOTED),
             F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )

@@ -9,10 +9,8 @@ Pipeline:
    aggregation is native and combines re-sends map-side before the shuffle. Each
    micro-batch's changed records are written under ``batch_id=<n>`` (partitioned
    by received date), so a replayed batch overwrites its own output.
-2. ``publish_first_deliveries`` reads the landed folder as a stream. Every version
-   of a record carries the same earliest ``received_at``, so
-   ``dropDuplicatesWithinWatermark`` on the record key passes each record on
-   exactly once, into a Parquet file sink whose commit log makes it exactly-once.
+2. ``publish_first_deliveries`` reads the landed folder as a stream and passes each
+   record key on exactly once, however late it comes, into a Parquet file sink whose commit log makes it exactly-once.
 3. Consumers read the first deliveries as a stream and score, alert, quarantine or
    aggregate (with their own event-time watermarks) under their own checkpoints.
 
@@ -45,9 +43,6 @@ LANDED_SCHEMA = T.StructType(
 # A record is late when it arrives more than this long after its transaction time.
 LATE_AFTER = "2 hours"
 LATE_SECONDS = 2 * 3600
-# How far behind the newest first delivery a re-emitted record version may trail;
-# older versions are dropped as already passed on.
-REEMIT_SLACK = "1 hour"
 
 
 def record_versions(requests: DataFrame) -> DataFrame:
@@ -98,8 +93,7 @@ def publish_first_deliveries(spark: SparkSession, store_path: str, firsts_path:
     """Pass each landed record on once (its earliest delivery) into ``firsts_path``."""
     versions = spark.readStream.schema(LANDED_SCHEMA).option("basePath", store_path).parquet(store_path)
     firsts = (
-        versions.withWatermark("received_at", REEMIT_SLACK)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
+        versions.dropDuplicates(RECORD_KEY)
         .select(*[f.name for f in LIVE_REQUESTS_SCHEMA.fields])
     )
     _append(firsts, firsts_path, checkpoint)
