@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txlens.session import materialize
 from txlens.sources.tables import read_table
@@ -186,7 +187,7 @@ class LanguageIdentifier:
         return predict(text)
 
 
-@F.pandas_udf("array<struct<gram:string,n:bigint>>")
+@F.pandas_udf(T.ArrayType(T.StructType().add("gram", T.StringType()).add("n", T.LongType())))
 def _count_grams(texts: pd.Series) -> pd.Series:
     def count(text):
         found = Counter(text[i : i + ORDER] for i in range(len(text) - ORDER + 1))
@@ -195,7 +196,7 @@ def _count_grams(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: count(letters(t)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _scramble(texts: pd.Series) -> pd.Series:
     shuffled = lambda t: "".join(np.random.default_rng(len(t)).permutation(list(t)))
     return texts.map(lambda t: shuffled(letters(t)))
