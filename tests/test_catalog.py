@@ -1,3 +1,5 @@
+import pytest
+
 from tests.compare import assert_same, duck
 from txlens.plans import catalog
 from txlens.sources.tables import read_table, read_transactions
@@ -50,7 +52,7 @@ def test_store_and_purge(spark, sf001, scratch_dir):
     _, want = duck(sf001, "SELECT count(*) FROM card_transactions")
     n_removed = sum(r["n_removed"] for r in report.collect())
     assert spark.table("store_test_a").count() == want[0][0] - n_removed
-    again = catalog.purge_deleted_datasets(log, spark.table("store_test_a"), None).collect()
+    again = catalog.purge_deleted_datasets(log, tx, "store_test_a").collect()
     assert all(r["n_removed"] == 0 for r in again)
 
 
@@ -67,12 +69,38 @@ def test_ingest_registers_uploads(spark, sf0001, scratch_dir):
     from txlens.plans import ingest
 
     lines = read_table(spark, sf0001, "upload_lines")
+    forms = read_table(spark, sf0001, "upload_forms")
     log_path = f"{scratch_dir}/log"
-    ingest.register_uploads(lines, log_path)
-    ingest.register_uploads(lines, log_path)
+    ingest.register_uploads(lines, forms, log_path)
+    ingest.register_uploads(lines, forms, log_path)
     log = spark.read.parquet(log_path)
     accepted = {r["upload_id"] for r in ingest.upload_headers(lines).where("accepted").collect()}
-    assert {r["dataset_id"] for r in log.collect()} == accepted
+    want = {(r["dataset_id"], r["file_name"]) for r in forms.collect() if r["upload_id"] in accepted}
+    assert sorted((r["dataset_id"], r["file_name"]) for r in log.collect()) == sorted(want)
+    registered = catalog.dataset_catalog(read_table(spark, sf0001, "dataset_log").unionByName(log.withColumn("log_id", log.log_id + 1000)))
+    assert {d for d, _ in want} <= {r["dataset_id"] for r in registered.collect()}
     assert log.count() == len(accepted) == log.select("log_id").distinct().count()
     current = {r["dataset_id"] for r in catalog.dataset_catalog(log).collect()}
-    assert current == accepted
+    assert current == {d for d, _ in want}
+
+
+def test_growth_and_open_dataset(spark, sf001, odd, scratch_dir):
+    for folder in (sf001, odd):
+        assert_same(catalog.run_dataset_growth(spark, folder), folder, catalog.DATASET_GROWTH_SQL)
+    assert_same(catalog.run_open_dataset(spark, sf001), sf001, catalog.OPEN_DATASET_SQL)
+
+
+def test_month_of_a_stored_dataset_reads_only_its_files(spark, sf001, scratch_dir):
+    from tests.compare import plan_text
+    from txlens.plans import browse
+
+    tx, log = read_transactions(spark, sf001), read_table(spark, sf001, "dataset_log")
+    catalog.store_by_month(tx, "store_test_months", path=f"{scratch_dir}/store")
+    stored = spark.table("store_test_months")
+    month = catalog.open_dataset(log, stored, 101, "03-2025")
+    page = browse.browse_page(stored)
+    assert all("PartitionFilters: [isnotnull(tx_month" in plan_text(df) for df in (month, page))
+    assert month.count() == browse.browse_count(tx, 101, None, "03-2025").first()["n"]
+    assert page.collect() == browse.browse_page(tx).collect()
+    with pytest.raises(ValueError):
+        catalog.open_dataset(log, stored, -1)

@@ -1,7 +1,10 @@
 """Records that arrive out of order over several micro-batches."""
 
-from txlens.streaming import requests as R
-from txlens.sources.tables import LIVE_REQUESTS_SCHEMA
+from datetime import datetime, timedelta, timezone
+
+from txlens.plans.scoring import first_deliveries
+from txlens.sources.tables import LIVE_REQUESTS_SCHEMA, read_table
+from txlens.streaming import requests
 
 
 def test_record_received_long_before_earlier_batches_is_kept(spark, scratch_dir):
@@ -10,6 +13,33 @@ def test_record_received_long_before_earlier_batches_is_kept(spark, scratch_dir)
         row = f"bigint({n}) AS request_id, timestamp'2025-01-01 {hour}:00:00' AS received_at, bigint(1) AS transaction_id"
         rest = "'2025-01-01 10:00:00' AS tx_datetime, bigint(1) AS customer_id, bigint(1) AS terminal_id, 1.0D AS tx_amount, int(null) AS tx_fraud"
         spark.sql(f"SELECT {row}, {rest}").write.mode("append").parquet(f"{base}/in")
-        R.land_requests(spark.readStream.schema(LIVE_REQUESTS_SCHEMA).parquet(f"{base}/in"), f"{base}/store", f"{base}/ck1")
-        R.publish_first_deliveries(spark, f"{base}/store", f"{base}/firsts", f"{base}/ck2")
+        requests.land_requests(spark.readStream.schema(LIVE_REQUESTS_SCHEMA).parquet(f"{base}/in"), f"{base}/store", f"{base}/ck1")
+        requests.publish_first_deliveries(spark, f"{base}/store", f"{base}/firsts", f"{base}/ck2")
     assert sorted(r.request_id for r in spark.read.parquet(f"{base}/firsts").collect()) == [0, 1, 2]
+
+
+def test_counts_over_several_batches_match_one(spark, sf0001, scratch_dir):
+    """Counters add up to the same result in whatever batches and order the records come."""
+    records = first_deliveries(read_table(spark, sf0001, "live_requests")).select(*[f.name for f in LIVE_REQUESTS_SCHEMA.fields])
+    cases = [(requests.hourly_partials, requests.hourly_volume), (requests.minute_new_partials, lambda p: p.groupBy("minute_start").sum("n_new"))]
+    for k, part in enumerate(records.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.coalesce(1).write.parquet(f"{scratch_dir}/src/{k}")
+        for n, (partials, _) in enumerate(cases):
+            stream = spark.readStream.schema(LIVE_REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/src")
+            requests.write_partials(stream, partials, f"{scratch_dir}/{n}", f"{scratch_dir}/ck{n}")
+    key = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    for n, (partials, total) in enumerate(cases):
+        assert key(total(spark.read.parquet(f"{scratch_dir}/{n}"))) == key(total(partials(records)))
+
+
+def test_repeats_within_the_horizon_are_dropped(spark, scratch_dir):
+    minutes = [[(1, 0), (1, 0), (2, 5), (1, 60)], [(1, 110), (2, 66), (3, 100)], [(3, 101), (2, 300)]]
+    start = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    for k, batch in enumerate(minutes):
+        rows = [(r, start + timedelta(minutes=m), 1, None, None, None, None, None) for r, m in batch]
+        spark.createDataFrame(rows, LIVE_REQUESTS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/src/{k}")
+        stream = spark.readStream.schema(LIVE_REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/src")
+        requests.land_within_horizon(stream, f"{scratch_dir}/out", f"{scratch_dir}/memory", f"{scratch_dir}/ck")
+    got = spark.read.parquet(f"{scratch_dir}/out").selectExpr("request_id", f"(unix_seconds(received_at) - {int(start.timestamp())}) div 60 AS m")
+    assert sorted(map(tuple, got.collect())) == [(1, 0), (2, 5), (2, 66), (2, 300), (3, 100)]
+    assert spark.read.parquet(f"{scratch_dir}/memory/2").count() == 1

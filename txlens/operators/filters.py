@@ -37,9 +37,14 @@ def filter_customer(df: DataFrame, customer_id: int | None = None) -> DataFrame:
 
 
 def filter_month(df: DataFrame, tx_month: str | None = None, time_col: str = "tx_datetime") -> DataFrame:
-    """Keep rows whose valid time falls in ``MM-yyyy``; ``None`` keeps all."""
+    """Keep rows whose valid time falls in ``MM-yyyy``; ``None`` keeps all.
+
+    Of a table stored by month, only that month's files are read.
+    """
     if tx_month is None:
         return df
+    if "tx_month" in df.columns:
+        df = df.where(F.col("tx_month") == tx_month)
     return df.where(in_month(tx_month, time_col))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.times import month_text, valid_time
+from txlens.operators.filters import browse_filter
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL, VALID_TIME_SQL
 from txlens.session import materialize, scratch_path
 from txlens.sources.tables import read_table, read_transactions
@@ -176,11 +177,14 @@ def purge_deleted_datasets(dataset_log: DataFrame, transactions: DataFrame, stor
     nothing more to remove.
     """
     deleted = deleted_datasets(dataset_log)
-    counts = transactions.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
+    stored = transactions if store_table is None else transactions.sparkSession.table(store_table)
+    counts = stored.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
     report = deleted.join(counts, "dataset_id", "left").select(
         "dataset_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_removed")
     )
     if store_table is not None:
+        # Counted before the rows go.
+        report = materialize(report, "purged")
         spark = transactions.sparkSession
         kept = spark.table(store_table).join(deleted, "dataset_id", "left_anti")
         staging = f"{store_table}__purged"
@@ -195,6 +199,33 @@ def purge_deleted_datasets(dataset_log: DataFrame, transactions: DataFrame, stor
     return report
 
 
+def dataset_growth(dataset_log: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Rows and frauds that each dataset's last upload added, with its day.
+
+    Datasets without rows count 0, and rows of a dataset that was never uploaded have no day.
+    """
+    uploads = dataset_log.where("action = 'upload'").groupBy("dataset_id").agg(F.max_by("at", "log_id").cast("date").alias("upload_day"))
+    rows = transactions.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("tx_fraud") == 1).alias("n_fraud"))
+    return uploads.join(rows, "dataset_id", "full").select(
+        "dataset_id", "upload_day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_fraud")]
+    )
+
+
+def open_dataset(dataset_log: DataFrame, stored: DataFrame, dataset_id: int = 101, tx_month: str | None = None) -> DataFrame:
+    """Rows of a current dataset in the store, of one month or all, with its registered name.
+
+    ``stored`` is a table written by ``store_by_month``; a month reads only its own files.
+    Raises ``ValueError`` where the registry has no current dataset of that id.
+    """
+    entry = dataset_catalog(dataset_log).where(F.col("dataset_id") == dataset_id).select("file_name").first()
+    if entry is None:
+        raise ValueError(f"dataset {dataset_id} is not registered")
+    return browse_filter(stored, dataset_id, None, tx_month).select(
+        F.lit(entry["file_name"]).cast("string").alias("file_name"), "transaction_id", "tx_time", "customer_id",
+        "terminal_id", "tx_amount", "tx_fraud", "tx_fraud_scenario", "tx_month",
+    )
+
+
 def store_by_month(
     transactions: DataFrame,
     table: str,
@@ -243,6 +274,16 @@ def run_store_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return store_by_month(read_transactions(spark, folder), table, path=scratch_path(spark, table))
 
 
+def run_dataset_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return dataset_growth(read_table(spark, folder, "dataset_log"), read_transactions(spark, folder))
+
+
+def run_open_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    table = _run_table_name("transactions_by_month")
+    store_by_month(read_transactions(spark, folder), table, path=scratch_path(spark, table))
+    return open_dataset(read_table(spark, folder, "dataset_log"), spark.table(table))
+
+
 def run_purge_deleted_datasets(spark: SparkSession, folder: str) -> DataFrame:
     transactions = read_transactions(spark, folder)
     table = _run_table_name("transactions_by_month")
@@ -296,3 +337,16 @@ STORE_BY_MONTH_SQL = f"""
 SELECT strftime({VALID_LOCAL_TIME_SQL}, '%m-%Y') AS tx_month, CAST(count(*) AS BIGINT) AS n_rows
 FROM card_transactions GROUP BY 1
 """
+
+DATASET_GROWTH_SQL = """
+WITH u AS (SELECT dataset_id, CAST(arg_max("at", log_id) AS DATE) AS upload_day FROM dataset_log WHERE action = 'upload' GROUP BY 1),
+t AS (SELECT dataset_id, count(*) AS n_rows, count(*) FILTER (WHERE tx_fraud = 1) AS n_fraud FROM card_transactions GROUP BY 1)
+SELECT dataset_id, upload_day, CAST(coalesce(n_rows, 0) AS BIGINT) AS n_rows, CAST(coalesce(n_fraud, 0) AS BIGINT) AS n_fraud
+FROM u FULL JOIN t USING (dataset_id)
+"""
+
+OPEN_DATASET_SQL = f"""
+SELECT file_name, transaction_id, {VALID_TIME_SQL} AS tx_time, customer_id, terminal_id, tx_amount, tx_fraud, tx_fraud_scenario,
+       strftime({VALID_LOCAL_TIME_SQL}, '%m-%Y') AS tx_month
+FROM card_transactions, (SELECT file_name FROM ({_FOLD_SQL}) WHERE dataset_id = 101) WHERE dataset_id = 101
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txlens.functions.times import month_text
 from txlens.session import scratch_path
 from txlens.sources.tables import read_table
-from txlens.sources.uploads import good_rows, header_info, parsed_lines, rejected_lines
+from txlens.sources.uploads import DECIMAL_SHAPE, good_rows, header_info, parsed_lines, rejected_lines, split_fields
 
 
 def upload_headers(lines: DataFrame) -> DataFrame:
@@ -71,48 +71,50 @@ def _not_loaded(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_uploads(
-    lines: DataFrame, rows_path: str, rejects_path: str, datasets_path: str | None = None
+    lines: DataFrame, rows_path: str, rejects_path: str, forms: DataFrame | None = None, log_path: str | None = None
 ) -> DataFrame:
     """Parse, store and quarantine; returns the good rows of this call's uploads.
 
     Rows are appended to ``rows_path`` partitioned by ``tx_month``; rejects to
-    ``rejects_path``; accepted uploads to ``datasets_path`` (one row per upload).
+    ``rejects_path``; with ``forms``, registry actions of accepted uploads to ``log_path``.
     """
     spark = lines.sparkSession
     rows, rejects = parse_uploads(lines)
     new_rows = _not_loaded(spark, rows.withColumn("tx_month", month_text("tx_datetime")), rows_path)
     new_rows.hint("rebalance", "tx_month").write.mode("append").partitionBy("tx_month").parquet(rows_path)
     _not_loaded(spark, rejects, rejects_path).write.mode("append").parquet(rejects_path)
-    if datasets_path is not None:
-        register_uploads(lines, datasets_path)
+    if forms is not None:
+        register_uploads(lines, forms, log_path)
     return rows
 
 
-def register_uploads(lines: DataFrame, log_path: str) -> None:
+def register_uploads(lines: DataFrame, forms: DataFrame, log_path: str) -> None:
     """Append an 'upload' action for each accepted upload not yet registered.
 
-    Actions use the registry log's columns (``dataset_id`` = ``upload_id``), so the
-    registry fold (``catalog.merge_actions``) applies them like any other upload.
-    New log ids continue after the highest id already in the log, in upload order.
+    Dataset id, names, description and time are those of the upload's form; without a form
+    it isn't registered. The registry applies these actions like any other upload
+    (``catalog.merge_actions``). New log ids continue after the highest id already in the
+    log, in upload order.
     """
     from txlens.operators.ordering import number_rows
 
     spark = lines.sparkSession
-    accepted = header_info(lines).where(F.size("missing") == 0).select(F.col("upload_id").alias("dataset_id"))
+    accepted = header_info(lines).where(F.size("missing") == 0).select("upload_id")
+    accepted = forms.join(accepted, "upload_id", "left_semi")
     start = 0
     if _table_exists(spark, log_path):
         logged = spark.read.parquet(log_path)
         accepted = accepted.join(logged.select("dataset_id"), "dataset_id", "left_anti")
         start = logged.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-    numbered = number_rows(accepted, [F.col("dataset_id").asc()], "position")
+    numbered = number_rows(accepted, [F.col("upload_id").asc()], "position")
     actions = numbered.select(
         (F.lit(start) + F.col("position")).cast("long").alias("log_id"),
         "dataset_id",
         F.lit("upload").alias("action"),
-        F.current_timestamp().alias("at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("string").alias("description"),
-        F.lit(None).cast("string").alias("file_path"),
+        F.col("submitted_at").alias("at"),
+        "file_name",
+        "description",
+        "file_path",
     )
     actions.write.mode("append").parquet(log_path)
 
@@ -134,6 +136,42 @@ def score_uploads(lines: DataFrame, model) -> DataFrame:
     )
 
 
+def score_files(files: DataFrame, model) -> DataFrame:
+    """Score every line of posted CSV files, keeping its own columns.
+
+    ``files`` has ``file_id`` and the whole text as ``content``; its first line that isn't
+    empty is the header. Each further one is a row: ``names`` has the header's names and
+    ``values`` the line's fields, null where empty or missing. A line without a valid time
+    or a plain decimal amount isn't scored, and harms no other line.
+    """
+    from txlens.functions.model import INPUT_PREFIX, model_inputs, with_model_inputs
+    from txlens.plans.scoring import prediction
+
+    text = F.regexp_replace("content", "^\ufeff", "")
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"\r\z", "")), lambda line: line != "")
+    headed = files.select("file_id", lines.alias("lines")).where("size(lines) > 1")
+    rows = headed.select("file_id", split_fields(F.col("lines")[0]).alias("names"), F.posexplode("lines").alias("row_no", "line")).where("row_no > 0")
+    fields = rows.withColumn("fields", split_fields(F.col("line")))
+    filled = lambda value: F.when(value != "", value)
+    values = F.transform("names", lambda _, i: filled(F.get(F.col("fields"), i)))
+    valued = fields.select("file_id", "row_no", "names", values.alias("values"))
+    upper = F.transform("names", lambda name: F.upper(F.trim(name)))
+    value = lambda name: F.get(F.col("values"), F.array_position(upper, name).cast("int") - 1)
+    amount = F.when(value("TX_AMOUNT").rlike(DECIMAL_SHAPE), value("TX_AMOUNT").try_cast("double"))
+    typed = with_model_inputs(valued.withColumns({"tx_datetime": value("TX_DATETIME"), "tx_amount": amount}))
+    inputs = model_inputs()
+    scored = typed.withColumn("fraud_probability", F.when(model.complete(inputs), model.probability(inputs)))
+    times = [F.col(f"{INPUT_PREFIX}{t}").alias(t) for t in ("tx_hour", "tx_day_of_week", "tx_day", "tx_month_num")]
+    return scored.select("file_id", "row_no", "names", "values", *times, "fraud_probability", prediction().alias("prediction"))
+
+
+def run_score_files(spark: SparkSession, folder: str) -> DataFrame:
+    from txlens.functions.model import load_model
+    from txlens.sources.tables import read_model_terms
+
+    return score_files(read_table(spark, folder, "prediction_files"), load_model(read_model_terms(spark, folder), "amount_time_v1"))
+
+
 def run_score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     from txlens.functions.model import load_model
     from txlens.sources.tables import read_model_terms
@@ -149,7 +187,7 @@ def run_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
 def run_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "ingest")
     ingest_uploads(
-        read_table(spark, folder, "upload_lines"), f"{base}/rows", f"{base}/rejects", f"{base}/datasets"
+        read_table(spark, folder, "upload_lines"), f"{base}/rows", f"{base}/rejects", read_table(spark, folder, "upload_forms"), f"{base}/registry-log"
     )
     # With its schema given, the table can be read where every upload was refused.
     return spark.read.schema(ROWS_SCHEMA).parquet(f"{base}/rows").select(

@@ -329,7 +329,8 @@ def score_file(spark: SparkSession, path: str, model: LogisticModel) -> DataFram
     """Score headed transaction CSV files (one or many records, label optional) without storing them.
 
     Header names are matched case-insensitively; a blank first header (a leftover
-    index column) is dropped; rows lacking a model input are left out.
+    index column) is dropped, the other columns are kept; rows lacking a model input are
+    left out.
     """
     from txlens.operators.filters import drop_index_column
 
@@ -340,7 +341,7 @@ def score_file(spark: SparkSession, path: str, model: LogisticModel) -> DataFram
     named = named.withColumns({c: F.col(c).try_cast("int" if c == "tx_fraud" else "bigint") for c in keep})
     named = named.withColumn("tx_amount", F.col("tx_amount").try_cast("double"))
     scored = with_score(named.where(model.has_inputs()), model)
-    return scored.select(*keep, "fraud_probability", prediction().alias("prediction"))
+    return scored.select(*named.columns, "fraud_probability", prediction().alias("prediction"))
 
 # Earliest delivery of every posted record, ties broken by the remaining fields (nulls first).
 _FIRST_DELIVERY_SQL = """

@@ -12,7 +12,7 @@ Pipeline:
 2. ``publish_first_deliveries`` reads the landed folder as a stream and passes each
    record key on exactly once, however late it comes, into a Parquet file sink whose commit log makes it exactly-once.
 3. Consumers read the first deliveries as a stream and score, alert, quarantine or
-   aggregate (with their own event-time watermarks) under their own checkpoints.
+   count them under their own checkpoints.
 
 Every ``run_*`` function drains what is available (``availableNow``) and returns
 the final table as a batch DataFrame.
@@ -20,7 +20,10 @@ the final table as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +44,9 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 # A record is late when it arrives more than this long after its transaction time.
+# Last delivery of each record, as remembered between micro-batches.
+MEMORY_SCHEMA = "request_id bigint, transaction_id bigint, received_at timestamp"
+
 LATE_AFTER = "2 hours"
 LATE_SECONDS = 2 * 3600
 
@@ -170,16 +176,19 @@ def late_record_stream(records: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def _upsert_batches(frame: DataFrame, path: str, checkpoint: str, mode: str = "update") -> None:
-    """Write each micro-batch's changed rows under ``batch_id=<n>`` (replays overwrite the same batch)."""
+def write_partials(records: DataFrame, partials: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
+    """Write ``partials`` of each micro-batch under ``batch_id=<n>``; a replayed batch overwrites its own.
+
+    Counts, sums and maxima of batches add up to those of the whole stream, so nothing is
+    kept in memory between batches, and a record counts however late it comes.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        partials(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     query = (
-        frame.writeStream.foreachBatch(write)
+        records.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
         .trigger(availableNow=True)
         .start()
     )
@@ -194,62 +203,106 @@ def latest_versions(path: str, spark: SparkSession, key: list[str]) -> DataFrame
     return latest.select(*key, "v.*")
 
 
-def customer_risk_stream(records: DataFrame, model: LogisticModel) -> DataFrame:
+def customer_risk_partials(records: DataFrame, model: LogisticModel) -> DataFrame:
     inputs = model_inputs()
     rows = with_model_inputs(records.where(F.col("customer_id").isNotNull() & model.has_inputs()))
-    scored = rows.select(
-        "customer_id", model.probability(inputs).alias("p")
-    )
+    scored = rows.select("customer_id", model.probability(inputs).alias("p"))
     return scored.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_scored"), F.sum("p").alias("sum_p"), F.max("p").alias("max_probability")
     )
 
 
-def hourly_partials_stream(records: DataFrame) -> DataFrame:
-    """Per hour of transaction time and customer: kept records and amount.
+def customer_risk(partials: DataFrame) -> DataFrame:
+    """Mean and largest fraud probability per customer over all micro-batches."""
+    return partials.groupBy("customer_id").agg(
+        F.sum("n_scored").cast("long").alias("n_scored"),
+        (F.sum("sum_p") / F.sum("n_scored")).alias("fraud_probability"),
+        F.max("max_probability").alias("max_probability"),
+    )
 
-    The watermark trails the transaction time by the lateness limit, so state of
-    hours that can no longer change is dropped.
-    """
-    t = valid_time("tx_datetime")
+
+def hourly_partials(records: DataFrame) -> DataFrame:
+    """Per hour of transaction time and customer: records that came in time, and their amount."""
     kept = (
-        records.withColumn("tx_time", t)
+        records.withColumn("tx_time", valid_time("tx_datetime"))
         .where(F.col("tx_time").isNotNull())
         .where(F.unix_micros("received_at") - F.unix_micros("tx_time") <= LATE_SECONDS * 1_000_000)
     )
     amount = F.when(F.col("tx_amount").isNotNull() & ~F.isnan("tx_amount"), F.col("tx_amount"))
-    return (
-        kept.withWatermark("tx_time", LATE_AFTER)
-        .groupBy(F.window("tx_time", "1 hour").start.alias("window_start"), F.coalesce("customer_id", F.lit(-1)).alias("cust"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(amount).alias("total_amount"),
-            F.max(F.col("customer_id").isNotNull()).alias("has_customer"),
-        )
+    return kept.groupBy(F.date_trunc("hour", "tx_time").alias("window_start"), "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(amount).alias("total_amount")
     )
 
 
-# Arrival-time watermark of the per-minute counters: the request stream arrives in
-# received_at order, so minutes older than this can no longer change.
-ARRIVAL_SLACK = "10 minutes"
+def hourly_volume(partials: DataFrame, received_until: datetime | None = None) -> DataFrame:
+    """Records, amount and customers per hour.
 
-
-def _minute(c: str = "received_at") -> F.Column:
-    return F.window(c, "1 minute").start.alias("minute_start")
+    With ``received_until``, the time up to which all records have been received, only hours
+    that can no longer change: later records of theirs would be late.
+    """
+    if received_until is not None:
+        closed = F.lit(received_until).cast("timestamp") - F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATE_AFTER}")
+        partials = partials.where(F.col("window_start") <= closed)
+    per_customer = partials.groupBy("window_start", "customer_id").agg(
+        F.sum("n").alias("n"), F.sum("total_amount").alias("total_amount")
+    )
+    return per_customer.groupBy("window_start").agg(
+        F.sum("n").cast("long").alias("n"),
+        F.sum("total_amount").alias("total_amount"),
+        F.count("customer_id").alias("n_customers"),
+    )
 
 
 def minute_delivery_partials(requests: DataFrame) -> DataFrame:
-    """Deliveries per arrival minute and request (raw stream, repeats included)."""
-    return (
-        requests.withWatermark("received_at", ARRIVAL_SLACK)
-        .groupBy(_minute(), "request_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Deliveries per arrival minute and request, repeats included."""
+    minute = F.date_trunc("minute", "received_at").alias("minute_start")
+    return requests.groupBy(minute, "request_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def minute_new_partials(records: DataFrame) -> DataFrame:
-    """First deliveries of records per arrival minute (landed stream)."""
-    return records.withWatermark("received_at", ARRIVAL_SLACK).groupBy(_minute()).agg(F.count(F.lit(1)).alias("n_new"))
+    """First deliveries of records per arrival minute."""
+    return records.groupBy(F.date_trunc("minute", "received_at").alias("minute_start")).agg(F.count(F.lit(1)).alias("n_new"))
+
+
+def minute_arrivals(deliveries: DataFrame, new: DataFrame) -> DataFrame:
+    """Deliveries, new records and requests per arrival minute over all micro-batches."""
+    per_request = deliveries.groupBy("minute_start", "request_id").agg(F.sum("n").alias("n"))
+    per_minute = per_request.groupBy("minute_start").agg(
+        F.sum("n").cast("long").alias("n_deliveries"), F.count(F.lit(1)).alias("n_requests")
+    )
+    new = new.groupBy("minute_start").agg(F.sum("n_new").alias("n_new"))
+    return per_minute.join(new, "minute_start", "left").select(
+        "minute_start", "n_deliveries", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"), "n_requests"
+    )
+
+
+def land_within_horizon(requests: DataFrame, path: str, memory: str, checkpoint: str, horizon: timedelta = timedelta(hours=1)) -> None:
+    """Store the deliveries of a stream in arrival order, without repeats that come within ``horizon``.
+
+    A delivery is stored if its record had none in the ``horizon`` before it. What this needs
+    to know of earlier micro-batches is each record's last delivery, kept under ``memory``
+    until the horizon has passed. So a repeat after that is stored again, unless others came
+    in between. Batches are written under their number, and a replayed one overwrites its own.
+    """
+    length = F.lit(horizon)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("__known", F.lit(False))
+        if batch_id:
+            known = spark.read.schema(MEMORY_SCHEMA).parquet(f"{memory}/{batch_id - 1}").withColumn("__known", F.lit(True))
+            rows = rows.unionByName(known, allowMissingColumns=True)
+        others = [F.col(c) for c in batch.columns if c not in RECORD_KEY and c != "received_at"]
+        order = Window.partitionBy(*RECORD_KEY).orderBy("received_at", F.desc("__known"), *others)
+        before = rows.withColumn("__before", F.lag("received_at").over(order))
+        new = before.where("NOT __known").where(F.col("__before").isNull() | (F.col("received_at") > F.col("__before") + length))
+        new.select(*batch.columns).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        newest = rows.agg(F.max("received_at")).first()[0]
+        last = rows.groupBy(*RECORD_KEY).agg(F.max("received_at").alias("received_at"))
+        last.where(F.col("received_at") >= F.lit(newest).cast("timestamp") - length).write.mode("overwrite").parquet(f"{memory}/{batch_id}")
+
+    query = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _drain(query)
 
 
 # ---- jobs over a table folder ----------------------------------------------------
@@ -298,38 +351,31 @@ def run_stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
     base, firsts = _landed(spark, folder)
-    _upsert_batches(customer_risk_stream(landed_stream(spark, firsts), model), f"{base}/risk", f"{base}/ck/risk")
-    latest = latest_versions(f"{base}/risk", spark, ["customer_id"])
-    return latest.select(
-        "customer_id", "n_scored", (F.col("sum_p") / F.col("n_scored")).alias("fraud_probability"), "max_probability"
-    )
+    write_partials(landed_stream(spark, firsts), lambda rows: customer_risk_partials(rows, model), f"{base}/risk", f"{base}/ck/risk")
+    return customer_risk(spark.read.parquet(f"{base}/risk"))
 
 
 def run_stream_minute_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     base, firsts = _landed(spark, folder)
     raw = table_stream(spark, folder, "live_requests", LIVE_REQUESTS_SCHEMA)
-    _upsert_batches(minute_delivery_partials(raw), f"{base}/minute_deliveries", f"{base}/ck/minute_deliveries")
-    _upsert_batches(minute_new_partials(landed_stream(spark, firsts)), f"{base}/minute_new", f"{base}/ck/minute_new")
-    deliveries = (
-        latest_versions(f"{base}/minute_deliveries", spark, ["minute_start", "request_id"])
-        .groupBy("minute_start")
-        .agg(F.sum("n").cast("long").alias("n_deliveries"), F.count(F.lit(1)).alias("n_requests"))
-    )
-    new = latest_versions(f"{base}/minute_new", spark, ["minute_start"])
-    return deliveries.join(new, "minute_start", "left").select(
-        "minute_start", "n_deliveries", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"), "n_requests"
-    )
+    write_partials(raw, minute_delivery_partials, f"{base}/minute_deliveries", f"{base}/ck/minute_deliveries")
+    write_partials(landed_stream(spark, firsts), minute_new_partials, f"{base}/minute_new", f"{base}/ck/minute_new")
+    return minute_arrivals(spark.read.parquet(f"{base}/minute_deliveries"), spark.read.parquet(f"{base}/minute_new"))
 
 
 def run_stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly volume of the whole stream; its end closes the hours still open."""
     base, firsts = _landed(spark, folder)
-    _upsert_batches(hourly_partials_stream(landed_stream(spark, firsts)), f"{base}/hourly", f"{base}/ck/hourly")
-    partials = latest_versions(f"{base}/hourly", spark, ["window_start", "cust"])
-    return partials.groupBy("window_start").agg(
-        F.sum("n").cast("long").alias("n"),
-        F.sum("total_amount").alias("total_amount"),
-        F.count_if(F.col("has_customer")).alias("n_customers"),
-    )
+    write_partials(landed_stream(spark, firsts), hourly_partials, f"{base}/hourly", f"{base}/ck/hourly")
+    return hourly_volume(spark.read.parquet(f"{base}/hourly"))
+
+
+def run_stream_dedup_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "requests")
+    raw = table_stream(spark, folder, "live_requests", LIVE_REQUESTS_SCHEMA)
+    land_within_horizon(raw, f"{base}/deliveries", f"{base}/memory", f"{base}/ck/deliveries")
+    stored = spark.read.schema(LIVE_REQUESTS_SCHEMA).parquet(f"{base}/deliveries").withColumn("tx_time", valid_time("tx_datetime"))
+    return stored.select(*RECORD_KEY, "received_at", "tx_datetime", "tx_time", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
 
 
 # ---- DuckDB statements of the same results -----------------------------------------
