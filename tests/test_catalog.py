@@ -1,3 +1,5 @@
+import glob
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -65,23 +67,22 @@ def test_catalog_table_merge_and_replay(spark, sf001, scratch_dir):
     assert_same(again, sf001, catalog.DATASET_CATALOG_SQL)
 
 
-def test_ingest_registers_uploads(spark, sf0001, scratch_dir):
-    from txlens.plans import ingest
-
-    lines = read_table(spark, sf0001, "upload_lines")
-    forms = read_table(spark, sf0001, "upload_forms")
-    log_path = f"{scratch_dir}/log"
-    ingest.register_uploads(lines, forms, log_path)
-    ingest.register_uploads(lines, forms, log_path)
-    log = spark.read.parquet(log_path)
-    accepted = {r["upload_id"] for r in ingest.upload_headers(lines).where("accepted").collect()}
-    want = {(r["dataset_id"], r["file_name"]) for r in forms.collect() if r["upload_id"] in accepted}
-    assert sorted((r["dataset_id"], r["file_name"]) for r in log.collect()) == sorted(want)
-    registered = catalog.dataset_catalog(read_table(spark, sf0001, "dataset_log").unionByName(log.withColumn("log_id", log.log_id + 1000)))
-    assert {d for d, _ in want} <= {r["dataset_id"] for r in registered.collect()}
-    assert log.count() == len(accepted) == log.select("log_id").distinct().count()
-    current = {r["dataset_id"] for r in catalog.dataset_catalog(log).collect()}
-    assert current == {d for d, _ in want}
+def test_purge_leaves_other_months_alone(spark, scratch_dir):
+    columns = "transaction_id long, dataset_id long, tx_datetime string"
+    times = {1: "2025-01-05 10:00:00", 2: "2025-02-05 10:00:00", 3: "2025-03-05 10:00:00", 4: None}
+    # Dataset 7 is alone in February, shares January and the rows without a time, and has none in March.
+    rows = [(1, 7, times[1]), (2, 8, times[1]), (3, 7, times[2]), (4, 8, times[3]), (5, 7, times[4]), (6, 8, times[4])]
+    catalog.store_by_month(spark.createDataFrame(rows, columns), "store_test_purge", path=f"{scratch_dir}/store")
+    log = spark.createDataFrame(
+        [(1, 7, "upload"), (2, 8, "upload"), (3, 7, "delete")], "log_id long, dataset_id long, action string"
+    ).selectExpr("*", "timestamp'2026-01-01' at", "'a' file_name", "'' description", "'' file_path")
+    march = lambda: set(glob.glob(f"{scratch_dir}/store/tx_month=03-2025/*"))
+    before = march()
+    for removed in (3, 0):
+        report = catalog.purge_deleted_datasets(log, spark.table("store_test_purge"), "store_test_purge")
+        assert [tuple(r) for r in report.collect()] == [(7, removed)]
+        assert sorted(r[0] for r in spark.table("store_test_purge").select("transaction_id").collect()) == [2, 4, 6]
+    assert march() == before != set()
 
 
 def test_growth_and_open_dataset(spark, sf001, odd, scratch_dir):

@@ -7,7 +7,10 @@ import re
 
 import duckdb
 
-from txlens.plans import ingest
+from txlens.functions.model import load_model
+from txlens.plans import browse, ingest
+from txlens.plans.scoring import with_score
+from txlens.sources.tables import read_model_terms, read_table, read_transactions
 
 REQUIRED = ["TRANSACTION_ID", "TX_DATETIME", "CUSTOMER_ID", "TX_AMOUNT"]
 INT = re.compile(r"^-?[0-9]+$")
@@ -155,16 +158,40 @@ def test_ingest_odd(spark, odd):
     _check(spark, odd)
 
 
-def test_rerun_loads_once(spark, sf0001, scratch_dir):
-    from txlens.sources.tables import read_table
-
-    lines = read_table(spark, sf0001, "upload_lines")
-    rows, rej = f"{scratch_dir}/rows", f"{scratch_dir}/rejects"
-    ingest.ingest_uploads(lines, rows, rej)
-    n1, r1 = spark.read.parquet(rows).count(), spark.read.parquet(rej).count()
-    ingest.ingest_uploads(lines, rows, rej)
-    assert spark.read.parquet(rows).count() == n1
-    assert spark.read.parquet(rej).count() == r1
+def test_stopped_load_counts_once(spark, sf0001, scratch_dir):
+    lines, store = read_table(spark, sf0001, "upload_lines"), f"{scratch_dir}/uploads"
+    rows, rejects = ingest.parse_uploads(lines)
+    # What a load leaves behind that stops before its end.
+    left = rows.limit(5).selectExpr("*", "CAST(null AS bigint) dataset_id", "'stopped' load", "'01-2025' tx_month")
+    left.write.partitionBy("load", "tx_month").parquet(f"{store}/rows")
+    assert ingest.stored(spark, store, "rows").count() == 0
+    for _ in range(2):
+        ingest.ingest_uploads(lines, store)
+        assert ingest.stored(spark, store, "rows").count() == rows.count()
+        assert ingest.stored(spark, store, "rejects").count() == rejects.count()
+
+
+def test_published_uploads_are_datasets(spark, sf001, scratch_dir):
+    lines, forms, log = (read_table(spark, sf001, t) for t in ("upload_lines", "upload_forms", "dataset_log"))
+    store, transactions = f"{scratch_dir}/uploads", read_transactions(spark, sf001)
+    half = lines.where("upload_id % 2 = 0")
+    ingest.ingest_uploads(half, store, forms, log)
+    ingest.ingest_uploads(lines, store, forms, log)
+    published = ingest.with_published_rows(transactions, store)
+    model = load_model(read_model_terms(spark, sf001), "amount_time_v1")
+    report = {r["upload_id"]: r for r in ingest.run_publish_uploads(spark, sf001).collect()}
+    accepted = {r["upload_id"] for r in ingest.upload_headers(lines).where("accepted").collect()}
+    names = {r["upload_id"]: (r["dataset_id"], r["file_name"]) for r in forms.collect() if r["upload_id"] in accepted}
+    assert {u: (r["dataset_id"], r["file_name"]) for u, r in report.items()} == names
+    actions = ingest.stored(spark, store, "actions")
+    assert actions.count() == len(names) == actions.select("log_id").distinct().count()
+    assert actions.agg({"log_id": "min"}).first()[0] > log.agg({"log_id": "max"}).first()[0]
+    largest = max(report.values(), key=lambda r: r["n_rows"])
+    mine = published.where(published.dataset_id == largest["dataset_id"])
+    assert browse.browse_count(published, largest["dataset_id"], None, None).first()["n"] == largest["n_rows"] > 0
+    scores = [r["fraud_probability"] for r in with_score(mine, model).collect() if r["fraud_probability"] is not None]
+    assert len(scores) == largest["n_scored"] and math.isclose(100 * sum(scores) / len(scores), largest["fraud"])
+    assert published.count() == transactions.count() + sum(r["n_rows"] for r in report.values())
 
 
 def test_small_lines(spark):

@@ -75,7 +75,7 @@ def test_auc_small_rows_with_ties(spark):
 
 
 def test_top_risk_with_many_copies_at_the_top(spark, sf0001):
-    """Copies of the riskiest row fill the candidate set, forcing the full de-duplication."""
+    """Copies of the riskiest row take one rank."""
     from pyspark.sql import functions as F
 
     from txlens.functions.model import LogisticModel, Term
@@ -85,7 +85,7 @@ def test_top_risk_with_many_copies_at_the_top(spark, sf0001):
     hot = tx.where(F.col("tx_amount").isNotNull() & ~F.isnan("tx_amount")).orderBy(F.desc("tx_amount")).limit(1)
     copies = hot.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).select(*tx.columns)
     df = tx.unionByName(copies)
-    got = [tuple(r) for r in scoring.top_risk_transactions(df, model, k=10, oversample=2).collect()]
+    got = [tuple(r) for r in scoring.top_risk_transactions(df, model, k=10).collect()]
     rows = [r for r in df.dropDuplicates().collect() if r["tx_amount"] is not None and r["tx_amount"] == r["tx_amount"]]
     rows.sort(key=lambda r: (-r["tx_amount"], r["transaction_id"], r["dataset_id"], r["tx_amount"]))
     want = [(r["transaction_id"], r["dataset_id"], r["customer_id"], r["tx_amount"]) for r in rows[:10]]

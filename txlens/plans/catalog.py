@@ -170,14 +170,14 @@ def deleted_datasets(dataset_log: DataFrame) -> DataFrame:
 
 
 def purge_deleted_datasets(dataset_log: DataFrame, transactions: DataFrame, store_table: str | None = None) -> DataFrame:
-    """Rows per deleted dataset; when ``store_table`` is given, rewrite it without them.
+    """Rows per deleted dataset; when ``store_table`` is given, they are removed from it.
 
-    The rewrite goes through Spark's catalog: the kept rows are written to a new
-    table, the old table is dropped and the new one renamed, so a rerun finds
-    nothing more to remove.
+    Only months that hold such rows are written again, each replaced as a whole when the
+    write commits. Rows are counted in the store, so a rerun reports none.
     """
     deleted = deleted_datasets(dataset_log)
-    stored = transactions if store_table is None else transactions.sparkSession.table(store_table)
+    spark = dataset_log.sparkSession
+    stored = transactions if store_table is None else spark.table(store_table)
     counts = stored.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
     report = deleted.join(counts, "dataset_id", "left").select(
         "dataset_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_removed")
@@ -185,20 +185,31 @@ def purge_deleted_datasets(dataset_log: DataFrame, transactions: DataFrame, stor
     if store_table is not None:
         # Counted before the rows go.
         report = materialize(report, "purged")
-        spark = transactions.sparkSession
-        kept = spark.table(store_table).join(deleted, "dataset_id", "left_anti")
-        staging = f"{store_table}__purged"
-        parts = spark.table(store_table).columns
-        writer = kept.select(*parts).write.partitionBy("tx_month").format("parquet")
-        location = _table_location(spark, store_table)
-        if location is not None:
-            writer = writer.option("path", location.rstrip("/") + "__purged")
-        writer.saveAsTable(staging)
-        spark.sql(f"DROP TABLE {store_table}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {store_table}")
+        _remove_datasets(stored, deleted, store_table)
     return report
 
 
+def _remove_datasets(stored: DataFrame, deleted: DataFrame, table: str) -> None:
+    spark = stored.sparkSession
+    months = stored.join(deleted, "dataset_id", "left_semi").select("tx_month").distinct()
+    months = materialize(months, "purged-months").withColumnRenamed("tx_month", "m")
+    kept = stored.join(months, F.col("tx_month").eqNullSafe(F.col("m")), "left_semi").join(deleted, "dataset_id", "left_anti")
+    # Written apart first: a month is never read while it is replaced.
+    kept = materialize(kept.select(stored.columns), "kept-rows")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        kept.hint("rebalance", "tx_month").write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+    # Months without any row left have nothing to be replaced with.
+    emptied = months.join(kept.select("tx_month").distinct(), F.col("m").eqNullSafe(F.col("tx_month")), "left_anti")
+    for month in emptied.toLocalIterator():
+        value = "null" if month["m"] is None else f"'{month['m']}'"
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (tx_month = {value})")
+
+
 def dataset_growth(dataset_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Rows and frauds that each dataset's last upload added, with its day.
 

@@ -1,14 +1,22 @@
-"""Ingesting uploaded transaction files from their raw lines.
+"""Ingesting uploaded transaction files from their raw lines, and publishing them as datasets.
 
-Good lines become typed rows in a month-partitioned table; refused uploads and bad
-lines go to a separate quarantine table with a reason; every accepted upload is
-registered as a dataset. Each output table is written only for uploads it does
-not hold yet, so a rerun after a stop loads each upload exactly once (a Spark
-write commits all of its files or none).
+An upload store is a folder with these tables:
+
+- ``rows``: the typed rows of good lines, by month;
+- ``rejects``: refused uploads and bad lines with a reason;
+- ``actions``: what the dataset registry has to add for the accepted uploads;
+- ``uploads``: the uploads that each load took in;
+- ``loads``: the loads that came to their end.
+
+Each load writes into partitions of its own and enters itself in ``loads`` last. Readers
+see finished loads only, so what a stopped load left behind never counts, and the next
+load takes its uploads in again. One load may run at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +24,7 @@ from pyspark.sql import functions as F
 from txlens.functions.times import month_text
 from txlens.session import scratch_path
 from txlens.sources.tables import read_table
-from txlens.sources.uploads import DECIMAL_SHAPE, good_rows, header_info, parsed_lines, rejected_lines, split_fields
+from txlens.sources.uploads import DECIMAL_SHAPE, ROW_COLUMNS, good_rows, header_info, parsed_lines, rejected_lines, split_fields
 
 
 def upload_headers(lines: DataFrame) -> DataFrame:
@@ -40,10 +48,16 @@ def upload_headers(lines: DataFrame) -> DataFrame:
         F.coalesce("n_data_lines", F.lit(0)).cast("long").alias("n_data_lines"),
     )
 
-ROWS_SCHEMA = (
-    "upload_id bigint, line_no int, transaction_id bigint, tx_datetime timestamp, customer_id bigint, "
-    "terminal_id bigint, tx_amount double, tx_fraud int"
-)
+
+STORE_SCHEMAS = {
+    "rows": "upload_id bigint, line_no int, transaction_id bigint, tx_datetime timestamp, customer_id bigint, "
+    "terminal_id bigint, tx_amount double, tx_fraud int, dataset_id bigint, load string, tx_month string",
+    "rejects": "upload_id bigint, line_no int, reason string, line string, load string",
+    "actions": "log_id bigint, upload_id bigint, dataset_id bigint, action string, at timestamp, file_name string, "
+    "description string, file_path string, load string",
+    "uploads": "upload_id bigint, load string",
+    "loads": "load string",
+}
 
 
 def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,62 +67,66 @@ def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good_rows(parsed), rejected_lines(lines, parsed, headers)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def _stored_files(spark: SparkSession, store: str, name: str) -> DataFrame:
     try:
-        spark.read.parquet(path)
-        return True
+        return spark.read.schema(STORE_SCHEMAS[name]).parquet(f"{store}/{name}")
     except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORE_SCHEMAS[name])
 
 
-def _not_loaded(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    if not _table_exists(spark, path):
-        return frame
-    loaded = spark.read.parquet(path).select("upload_id").distinct()
-    return frame.join(loaded, "upload_id", "left_anti")
+def stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Table ``name`` of an upload store as its finished loads left it; empty before the first."""
+    return _stored_files(spark, store, name).join(_stored_files(spark, store, "loads"), "load", "left_semi").drop("load")
 
 
-def ingest_uploads(
-    lines: DataFrame, rows_path: str, rejects_path: str, forms: DataFrame | None = None, log_path: str | None = None
-) -> DataFrame:
-    """Parse, store and quarantine; returns the good rows of this call's uploads.
+def ingest_uploads(lines: DataFrame, store: str, forms: DataFrame | None = None, dataset_log: DataFrame | None = None) -> None:
+    """Take the uploads in ``lines`` that ``store`` doesn't hold yet into it.
 
-    Rows are appended to ``rows_path`` partitioned by ``tx_month``; rejects to
-    ``rejects_path``; with ``forms``, registry actions of accepted uploads to ``log_path``.
+    With ``forms``, each accepted upload that has one becomes a dataset: its rows carry the
+    form's ``dataset_id``, and ``actions`` gets its entry. A form whose ``dataset_id``
+    occurs in ``dataset_log`` is left out, so registered datasets keep their rows.
     """
-    spark = lines.sparkSession
-    rows, rejects = parse_uploads(lines)
-    new_rows = _not_loaded(spark, rows.withColumn("tx_month", month_text("tx_datetime")), rows_path)
-    new_rows.hint("rebalance", "tx_month").write.mode("append").partitionBy("tx_month").parquet(rows_path)
-    _not_loaded(spark, rejects, rejects_path).write.mode("append").parquet(rejects_path)
-    if forms is not None:
-        register_uploads(lines, forms, log_path)
-    return rows
-
-
-def register_uploads(lines: DataFrame, forms: DataFrame, log_path: str) -> None:
-    """Append an 'upload' action for each accepted upload not yet registered.
-
-    Dataset id, names, description and time are those of the upload's form; without a form
-    it isn't registered. The registry applies these actions like any other upload
-    (``catalog.merge_actions``). New log ids continue after the highest id already in the
-    log, in upload order.
+    spark, load = lines.sparkSession, uuid.uuid4().hex
+
+    def add(rows: DataFrame, name: str, *parts: str) -> None:
+        rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load", *parts).parquet(f"{store}/{name}")
+
+    new = lines.join(stored(spark, store, "uploads"), "upload_id", "left_anti")
+    rows, rejects = parse_uploads(new)
+    rows = rows.withColumn("tx_month", month_text("tx_datetime"))
+    if forms is None:
+        rows = rows.withColumn("dataset_id", F.lit(None).cast("bigint"))
+    else:
+        actions = upload_actions(new, forms, stored(spark, store, "actions"), dataset_log)
+        add(actions, "actions")
+        written = _stored_files(spark, store, "actions").where(F.col("load") == load)
+        rows = rows.join(written.select("upload_id", "dataset_id"), "upload_id", "left")
+    add(rows.hint("rebalance", "tx_month"), "rows", "tx_month")
+    add(rejects, "rejects")
+    add(new.select("upload_id").distinct(), "uploads")
+    # One row in one file: it is there or not.
+    spark.range(1).select(F.lit(load).alias("load")).coalesce(1).write.mode("append").parquet(f"{store}/loads")
+
+
+def upload_actions(lines: DataFrame, forms: DataFrame, known: DataFrame, dataset_log: DataFrame | None = None) -> DataFrame:
+    """An 'upload' action for the registry from the form of each accepted upload.
+
+    ``known`` holds the actions of earlier loads. New log ids follow the highest one there
+    and in ``dataset_log``, in upload order. Of several forms of an upload the first sent counts.
     """
     from txlens.operators.ordering import number_rows
 
-    spark = lines.sparkSession
-    accepted = header_info(lines).where(F.size("missing") == 0).select("upload_id")
-    accepted = forms.join(accepted, "upload_id", "left_semi")
-    start = 0
-    if _table_exists(spark, log_path):
-        logged = spark.read.parquet(log_path)
-        accepted = accepted.join(logged.select("dataset_id"), "dataset_id", "left_anti")
-        start = logged.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-    numbered = number_rows(accepted, [F.col("upload_id").asc()], "position")
-    actions = numbered.select(
+    logs = [known] if dataset_log is None else [known, dataset_log]
+    for log in logs:
+        forms = forms.join(log.select("dataset_id"), "dataset_id", "left_anti")
+    start = max(log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0] for log in logs)
+    first = forms.groupBy("upload_id").agg(F.min(F.struct("submitted_at", "dataset_id", "file_name", "description", "file_path")).alias("form"))
+    accepted = first.join(header_info(lines).where(F.size("missing") == 0), "upload_id", "left_semi").select("upload_id", "form.*")
+    return number_rows(accepted, [F.col("upload_id").asc()], "position").select(
         (F.lit(start) + F.col("position")).cast("long").alias("log_id"),
+        "upload_id",
         "dataset_id",
         F.lit("upload").alias("action"),
         F.col("submitted_at").alias("at"),
@@ -116,7 +134,39 @@ def register_uploads(lines: DataFrame, forms: DataFrame, log_path: str) -> None:
         "description",
         "file_path",
     )
-    actions.write.mode("append").parquet(log_path)
+
+
+def with_published_rows(transactions: DataFrame, store: str) -> DataFrame:
+    """``transactions`` and the rows of all published uploads, for browsing and scoring by dataset id."""
+    rows = stored(transactions.sparkSession, store, "rows").where("dataset_id IS NOT NULL")
+    rows = rows.withColumn("tx_datetime", F.date_format("tx_datetime", "yyyy-MM-dd HH:mm:ss"))
+    return transactions.unionByName(rows.select([c for c in transactions.columns if c in rows.columns]), allowMissingColumns=True)
+
+
+def publication_report(spark: SparkSession, store: str, registry: DataFrame, model) -> DataFrame:
+    """Size, frauds and mean fraud score (0 to 100) of each dataset published from an upload.
+
+    Taken from the stored rows and the current entries of ``registry``. Shares and scores
+    are null where no row has a label or an amount.
+    """
+    from txlens.functions.model import model_inputs, with_model_inputs
+
+    inputs = model_inputs()
+    rows = with_model_inputs(stored(spark, store, "rows").where("dataset_id IS NOT NULL"), parsed=True)
+    score = F.when(F.col("tx_amount").isNotNull(), model.probability(inputs))
+    figures = rows.select("upload_id", "tx_fraud", score.alias("p")).groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("tx_fraud") == 1).alias("n_fraud"),
+        F.count("tx_fraud").alias("n_labels"),
+        F.count("p").alias("n_scored"),
+        (100 * F.avg("p")).alias("fraud"),
+    )
+    published = stored(spark, store, "actions").select("upload_id", "dataset_id").join(registry.select("dataset_id", "file_name"), "dataset_id")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    share = F.when(F.col("n_labels") > 0, 100.0 * F.col("n_fraud") / F.col("n_labels"))
+    return published.join(figures, "upload_id", "left").select(
+        "upload_id", "dataset_id", "file_name", count("n_rows"), count("n_fraud"), share.alias("pct_fraud"), count("n_scored"), "fraud"
+    )
 
 
 def score_uploads(lines: DataFrame, model) -> DataFrame:
@@ -185,18 +235,24 @@ def run_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    base = scratch_path(spark, "ingest")
-    ingest_uploads(
-        read_table(spark, folder, "upload_lines"), f"{base}/rows", f"{base}/rejects", read_table(spark, folder, "upload_forms"), f"{base}/registry-log"
-    )
-    # With its schema given, the table can be read where every upload was refused.
-    return spark.read.schema(ROWS_SCHEMA).parquet(f"{base}/rows").select(
-        "upload_id", "line_no", "transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud"
-    )
+    store = scratch_path(spark, "uploads")
+    ingest_uploads(read_table(spark, folder, "upload_lines"), store, read_table(spark, folder, "upload_forms"), read_table(spark, folder, "dataset_log"))
+    return stored(spark, store, "rows").select(*ROW_COLUMNS)
 
 
 def run_upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    base = scratch_path(spark, "ingest")
-    ingest_uploads(read_table(spark, folder, "upload_lines"), f"{base}/rows", f"{base}/rejects")
-    return spark.read.parquet(f"{base}/rejects").select("upload_id", "line_no", "reason", "line")
+    store = scratch_path(spark, "uploads")
+    ingest_uploads(read_table(spark, folder, "upload_lines"), store)
+    return stored(spark, store, "rejects")
+
+
+def run_publish_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every accepted upload that has a form as a dataset, and report on each."""
+    from txlens.functions.model import load_model
+    from txlens.plans.catalog import current_datasets, empty_state, merge_actions
+    from txlens.sources.tables import read_model_terms
 
+    store, log = scratch_path(spark, "uploads"), read_table(spark, folder, "dataset_log")
+    ingest_uploads(read_table(spark, folder, "upload_lines"), store, read_table(spark, folder, "upload_forms"), log)
+    registry = merge_actions(merge_actions(empty_state(spark), log), stored(spark, store, "actions"))
+    return publication_report(spark, store, current_datasets(registry), load_model(read_model_terms(spark, folder), "amount_time_v1"))

@@ -21,7 +21,6 @@ from txlens.functions.model import (
 from txlens.functions.times import time_feature_columns, valid_time
 from txlens.operators.filters import filter_dataset
 from txlens.operators.ordering import number_rows
-from txlens.session import materialize
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL
 from txlens.sources.tables import read_model_terms, read_table, read_transactions
 
@@ -125,24 +124,19 @@ def customer_fraud_probability(transactions: DataFrame, model: LogisticModel) ->
     )
 
 
-def top_risk_transactions(transactions: DataFrame, model: LogisticModel, k: int = 100, oversample: int = 4) -> DataFrame:
+def top_risk_transactions(transactions: DataFrame, model: LogisticModel, k: int = 100) -> DataFrame:
     """The ``k`` distinct rows with the highest fraud probability (exact repeats once).
 
-    The ``oversample * k`` first rows under a total order over every column are
-    taken with a per-task top-k (no shuffle of the table) and written once. Copies
-    of a row are adjacent in that order, so when those rows hold at least ``k``
-    distinct rows (or are all the rows) they contain the exact answer. Only when
-    copies crowd them out does the job fall back to de-duplicating every scorable
-    row before the top-k.
+    The ``k``-th highest distinct probability has at least ``k`` distinct rows at or above
+    it, so only those rows are freed of repeats and ordered.
     """
     rows = with_model_inputs(transactions.where(model.has_inputs()))
     scored = rows.select(*transactions.columns, model.probability(model_inputs()).alias("fraud_probability"))
     rank_order = [F.desc("fraud_probability"), F.asc("transaction_id"), F.asc("dataset_id"), F.asc("tx_amount")]
     tie_break = [F.col(c).asc_nulls_first() for c in transactions.columns if c not in ("transaction_id", "dataset_id", "tx_amount")]
-    limit = oversample * k
-    candidates = materialize(scored.orderBy(*rank_order, *tie_break).limit(limit), "top-risk")
-    n_rows, n_distinct = candidates.agg(F.count(F.lit(1)), F.count_distinct(F.struct(*transactions.columns))).first()
-    source = candidates if (n_rows < limit or n_distinct >= k) else scored
+    highest = scored.select("fraud_probability").distinct().orderBy(F.desc("fraud_probability")).limit(k)
+    lowest = highest.agg(F.min("fraud_probability")).first()[0]
+    source = scored.where(F.col("fraud_probability") >= F.lit(lowest))
     top = source.dropDuplicates(transactions.columns).orderBy(*rank_order, *tie_break).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*rank_order, *tie_break)).cast("int").alias("rank"),
