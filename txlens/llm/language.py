@@ -31,7 +31,8 @@ _DISCOUNT = 0.75
 # A character no language has seen is one of this many.
 _CHARACTERS = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = 1 << 18
+# Characters scored at a time.
+_CHUNK = 1 << 16
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -121,8 +122,8 @@ class CharacterModels:
             found[new] = np.where(known[:, None], left[place], 0) + self._log_chances(hashes, order - 1, at[new])
         return found
 
-    def cross_entropies(self, texts: list[str]) -> np.ndarray:
-        """Nats per character of each prepared text under each language; infinite if empty."""
+    def cross_entropies(self, texts: pd.Series) -> np.ndarray:
+        """Nats per character of each text's letters under each language; infinite without any."""
         total, size = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         waiting, length = [], 0
 
@@ -142,7 +143,7 @@ class CharacterModels:
             np.subtract.at(total, [i for i, _ in waiting], sums)
             np.add.at(size, [i for i, _ in waiting], sizes)
 
-        for i, text in enumerate(texts):
+        for i, text in enumerate(map(letters, texts)):
             for start in range(0, max(0, len(text) - ORDER + 1), _CHUNK):
                 waiting.append((i, text[start : start + _CHUNK + ORDER - 1]))
                 length += len(waiting[-1][1])
@@ -178,7 +179,7 @@ class LanguageIdentifier:
         @F.pandas_udf("struct<lang:string,entropy:double,score:double>")
         def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                entropies = me.models.cross_entropies([letters(t) for t in texts])
+                entropies = me.models.cross_entropies(texts)
                 best = entropies.min(axis=1)
                 lang = np.array([*me.models.languages, UNKNOWN], object)[np.where(np.isfinite(best), entropies.argmin(axis=1), -1)]
                 score = 1 / (1 + np.exp(np.clip(me.slope * (best - me.middle), -50, 50)))
@@ -187,13 +188,14 @@ class LanguageIdentifier:
         return predict(text)
 
 
-@F.pandas_udf(T.ArrayType(T.StructType().add("gram", T.StringType()).add("n", T.LongType())))
-def _count_grams(texts: pd.Series) -> pd.Series:
-    def count(text):
-        found = Counter(text[i : i + ORDER] for i in range(len(text) - ORDER + 1))
-        return [{"gram": g, "n": n} for g, n in found.items()]
-
-    return texts.map(lambda t: count(letters(t)))
+def _count_grams(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in parts:
+        for lang, texts in part.groupby("lang")["text"]:
+            found = Counter()
+            for text in map(letters, texts):
+                found.update(text[i : i + ORDER] for i in range(len(text) - ORDER + 1))
+            if found:
+                yield pd.DataFrame({"lang": lang, "gram": list(found), "n": list(found.values())})
 
 
 @F.pandas_udf(T.StringType())
@@ -214,8 +216,8 @@ def learn(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
     sample = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.col("n")) < sample_per_language)
     sample = materialize(sample.withColumn("checks", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), "language-sample")
     counts = (
-        sample.where("NOT checks").select("lang", F.explode(_count_grams("text")).alias("c"))
-        .groupBy("lang", "c.gram").agg(F.sum("c.n").alias("n")).toPandas()
+        sample.where("NOT checks").select("lang", "text").mapInPandas(_count_grams, "lang string, gram string, n bigint")
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     )
     if counts.empty:
         return LanguageIdentifier(CharacterModels([UNKNOWN], [(np.zeros(1, np.uint64), np.zeros((1, 1), np.float32))] * ORDER, [(np.zeros(1, np.uint64), np.zeros((1, 1), np.float32))] * ORDER))
