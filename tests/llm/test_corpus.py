@@ -168,6 +168,19 @@ def test_shared_passages(spark):
     assert all(r.start <= 30 + r.doc_id and r.words >= 60 for r in found)
 
 
+def test_edited_passages_are_shared():
+    runs = neardup.Shingler(neardup.SHINGLE_WORDS).ordered
+    for seed in range(20):
+        for size, edits in ((50, [25]), (60, [20]), (60, [30, 31]), (90, [45]), (90, [30, 60])):
+            passage = words(seed, size + (len(edits) == 2) * 4)
+            changed = [f"new{i}" if i in edits else w for i, w in enumerate(passage)]
+            inserted = passage[: edits[0]] + ["new"] + passage[edits[0] :]
+            for copy in (changed, inserted):
+                a, b = words(seed + 100, 70) + passage + words(seed + 200, 70), words(seed + 300, 40) + copy + words(seed + 400, 90)
+                [(start, other, n)] = passages.shared_stretches(runs(" ".join(a)), runs(" ".join(b)), 46, 0.8)
+                assert abs(start - 70) <= 1 and abs(other - 40) <= 1 and abs(n + 4 - len(passage)) <= 1
+
+
 def test_licences(spark):
     plain = [(i, "\n".join(" ".join(words(10 * i + k, 12)) for k in range(3))) for i in range(60)]
     rows = plain + [(100, "some text\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, None), (103, "")]
