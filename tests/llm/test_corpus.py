@@ -181,6 +181,13 @@ def test_edited_passages_are_shared():
                 assert abs(start - 70) <= 1 and abs(other - 40) <= 1 and abs(n + 4 - len(passage)) <= 1
 
 
+def test_all_passages_of_a_pair_are_found(spark):
+    one, two, short = words(1, 50), words(2, 50), words(3, 35)
+    texts = [words(10 + i, 60) + one + words(20 + i, 10) + two + words(30 + i, 12) + short + words(40 + i, 60) for i in range(2)]
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert sorted((r.start, r.other_start, r.words) for r in found) == [(60, 60, 50), (120, 120, 50)]
+
+
 def test_licences(spark):
     plain = [(i, "\n".join(" ".join(words(10 * i + k, 12)) for k in range(3))) for i in range(60)]
     rows = plain + [(100, "some text\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, None), (103, "")]
