@@ -181,6 +181,13 @@ def test_edited_passages_are_shared():
                 assert abs(start - 70) <= 1 and abs(other - 40) <= 1 and abs(n + 4 - len(passage)) <= 1
 
 
+def test_passage_is_found_behind_a_shorter_quote(spark):
+    passage = words(9, 60)
+    rows = [(i, " ".join(words(100 + i, 80) + passage[:n] + words(200 + i, 80))) for i, n in enumerate([40, 35, 38, 40, 36, 40, 37, 60, 60])]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.other_id, r.start, r.words) for r in found] == [(8, 7, 80, 60)]
+
+
 def test_all_passages_of_a_pair_are_found(spark):
     one, two, short = words(1, 50), words(2, 50), words(3, 35)
     texts = [words(10 + i, 60) + one + words(20 + i, 10) + two + words(30 + i, 12) + short + words(40 + i, 60) for i in range(2)]
