@@ -105,6 +105,24 @@ def test_secrets(docs):
     assert all(r.secrets == [] for r in credentials.scan(docs).collect())
 
 
+def test_unpadded_keys_before_other_text():
+    # Made-up keys: the layout of Ed25519, P-256 and OpenSSH keys around meaningless bytes.
+    ed25519 = bytes.fromhex("302e020100300506032b657004220420") + bytes(range(32))
+    p256 = bytes.fromhex("308187020100301306072a8648ce3d020106082a8648ce3d030107046d") + bytes(range(109))
+    part = lambda b: len(b).to_bytes(4, "big") + b
+    openssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + bytes([0, 0, 0, 1]) + part(bytes(51)) + part(bytes(range(139)))
+    for key in (ed25519, p256, openssh):
+        encoded = base64.b64encode(key).decode()
+        lines = "\n".join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+        assert "=" not in lines
+        for after in ("\n-----END PRIVATE KEY-----\n", "\nThen some text", "\nx", "\n" + lines, ""):
+            text = f"-----BEGIN PRIVATE KEY-----\n{lines}{after}"
+            found = [text[a:b] for a, b, kind in credentials.find_secrets(text) if kind == "key"]
+            assert found == [lines] * text.count(lines)
+        text = f"{key.hex()}\nnext line"
+        assert [text[a:b] for a, b, kind in credentials.find_secrets(text) if kind == "key"] == [key.hex()]
+
+
 def test_archives_survive_damage(spark, scratch_dir):
     pages = spark.createDataFrame([(1, "http://a b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", "WARC/1.1\r\n\r\nx")], "page_id bigint, url string, html string")
     webarchive.write_archives(pages.coalesce(1), f"{scratch_dir}/warc")

@@ -13,6 +13,7 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _JWT = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # A run of encoded characters, in one line or folded over several of equal indent.
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+_HEX_BYTES = re.compile(r"(?:[0-9a-f]{2})+|(?:[0-9A-F]{2})+")
+_PADDING = re.compile(r"={0,2}")
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{40}")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -38,43 +41,88 @@ def _decoded(text: str) -> Iterator[bytes]:
     text = re.sub(r"\s", "", text)
     if re.fullmatch(r"(?:[0-9a-f]{2})+|(?:[0-9A-F]{2})+", text):
         yield bytes.fromhex(text)
-    text = text.rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
-        yield base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
+        yield _from_base64(text.rstrip("="))
     except binascii.Error:
         return
 
 
+def _from_base64(text: str) -> bytes:
+    return base64.b64decode(text.translate(str.maketrans("-_", "+/")) + "=" * (-len(text) % 4), validate=True)
+
+
+def _der_value(data: bytes, at: int = 0) -> tuple[int, int, int] | None:
+    """Tag, start and end of the content of the DER value at ``at``; None if ``data`` doesn't hold it whole."""
+    if at + 2 > len(data):
+        return None
+    tag, size, at = data[at], data[at + 1], at + 2
+    if size >= 0x80:
+        width = size & 0x7F
+        if not 1 <= width <= 4 or at + width > len(data):
+            return None
+        size, at = int.from_bytes(data[at : at + width], "big"), at + width
+    return (tag, at, at + size) if at + size <= len(data) else None
+
+
 def _der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     """Tags and contents of the DER values that fill ``data`` exactly; else None."""
     fields, at = [], 0
     while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, size, at = data[at], data[at + 1], at + 2
-        if size >= 0x80:
-            width = size & 0x7F
-            if not 1 <= width <= 4 or at + width > len(data):
-                return None
-            size, at = int.from_bytes(data[at : at + width], "big"), at + width
-        if at + size > len(data):
+        value = _der_value(data, at)
+        if not value:
             return None
-        fields.append((tag, data[at : at + size]))
-        at += size
+        tag, start, at = value
+        fields.append((tag, data[start:at]))
     return fields
 
 
-def is_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key: an OpenSSH key, or a DER sequence that starts
-    with a version number and goes on with key numbers, an algorithm or a key string."""
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key that ``data`` starts with: three strings, a count, its public keys and the private part."""
+    number = lambda at: int.from_bytes(data[at : at + 4], "big")
+    at = len(_OPENSSH)
+    for _ in range(3):
+        at += 4 + number(at)
+    left, at = number(at) + 1, at + 4
+    while left and at < len(data):
+        left, at = left - 1, at + 4 + number(at)
+    return min(at, len(data))
+
+
+def key_size(data: bytes) -> int:
+    """Bytes of the private key that ``data`` starts with, or 0: an OpenSSH key, or a DER sequence
+    that starts with a version number and goes on with key numbers, an algorithm or a key string."""
     if data.startswith(_OPENSSH):
         size = int.from_bytes(data[len(_OPENSSH) : len(_OPENSSH) + 4], "big")
-        return 0 < size < len(data)
-    outer = _der_fields(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
-        return False
-    inner = _der_fields(outer[0][1])
-    return bool(inner) and len(inner) >= 3 - (inner[-1][0] == 4) and inner[0][0] == 2 and len(inner[0][1]) == 1 and inner[1][0] in (2, 4, 0x30)
+        return _openssh_size(data) if 0 < size < len(data) else 0
+    outer = _der_value(data)
+    if not outer or outer[0] != 0x30:
+        return 0
+    inner = _der_fields(data[outer[1] : outer[2]])
+    whole = bool(inner) and len(inner) >= 3 - (inner[-1][0] == 4) and inner[0][0] == 2 and len(inner[0][1]) == 1 and inner[1][0] in (2, 4, 0x30)
+    return outer[2] if whole else 0
+
+
+def _key_end(text: str) -> int:
+    """Where the encoded key that ``text`` starts with ends, or 0. Other text may follow it."""
+    plain = re.sub(r"\s", "", text).rstrip("=")
+    digits = _HEX_BYTES.match(plain)
+    # A single character over is part of no byte.
+    for encoded, bits in ((digits[0] if digits else "", 4), (plain[: len(plain) - (len(plain) % 4 == 1)], 6)):
+        data = bytes.fromhex(encoded) if bits == 4 else _from_base64(encoded)
+        if size := key_size(data):
+            last = next(islice(re.finditer(r"\S", text), -(-8 * size // bits) - 1, None))
+            return last.end() + len(_PADDING.match(text, last.end())[0])
+    return 0
+
+
+def _keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each encoded key."""
+    at = 0
+    while m := _ENCODED.search(text, at):
+        end = _key_end(m[0])
+        if end:
+            yield m.start(), m.start() + end
+        at = m.start() + end if end else m.end()
 
 
 def is_signed_token(text: str) -> bool:
@@ -100,7 +148,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if "eyJ" in text:
         found += [(*m.span(), "jwt") for m in _JWT.finditer(text) if is_signed_token(m[0])]
     if _LONG_RUN.search(text):
-        found += [(*m.span(), "key") for m in _ENCODED.finditer(text) if any(map(is_key, _decoded(m[0])))]
+        found += [(*span, "key") for span in _keys(text)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
