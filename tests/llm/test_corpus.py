@@ -220,6 +220,19 @@ def test_licences(spark):
     assert found == {100: (1, "mit"), 101: (0, "apache")}
 
 
+def test_wrapped_licences(spark):
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    narrow = "Permission is hereby granted,\nfree of charge, to any person\nobtaining a copy of this software\nand associated documentation files"
+    plain = [(i, "\n".join(" ".join(words(10 * i + k, 12)) for k in range(3))) for i in range(60)]
+    rows = plain + [(100, f"some text\n{gpl}\nmore text"), (101, f"{bsd}\n\nmore text"), (102, f"one\n\n{narrow}"), (103, "text\nReleased under the MIT License.\ntext")]
+    found = licences.scan(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.position, r.family) for r in found) == [(100, 1, "gpl"), (101, 0, "bsd"), (102, 2, "mit"), (103, 1, "mit")]
+
+
 def test_register_agreement_follows_similarity():
     values = np.random.default_rng(1).integers(0, 1 << 63, 1500, dtype=np.uint64)
     assert abs((neardup.registers(values[:1250]) == neardup.registers(values[250:])).mean() - 1000 / 1500) < 0.12
