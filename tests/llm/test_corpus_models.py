@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txlens.llm import centroids, codelength, phrases
+from txlens.llm import centroids, codelength, phrases, words
 
 TEXTS = "doc_id bigint, text string, lang string, n bigint, path string, size string, chunk string, learnt string, key string"
 
@@ -23,8 +23,8 @@ def lower(text):
 def rows():
     """Made-up texts: repeats, nulls, empty and blank ones, odd characters, one very long."""
     rng = random.Random(5)
-    words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 5))) for _ in range(40)]
-    text = lambda n: "".join(rng.choice(words) + rng.choice([" ", " ", " ", "  ", "\t", ", ", ".\n", "\x0b"]) for _ in range(n))
+    vocabulary = ["".join(rng.choices("abcdeé", k=rng.randint(1, 5))) for _ in range(40)]
+    text = lambda n: "".join(rng.choice(vocabulary) + rng.choice([" ", " ", " ", "  ", "\t", ", ", ".\n", "\x0b"]) for _ in range(n))
     texts = [text(rng.randint(1, 120)) for _ in range(150)] + [None, "", " \n ", "A", "a", "日本 語 \x00 \x85x", "fixed phrase here. " * 30, text(60_000)]
     found = [(i, t, rng.choice(["en", "de", None]), 1, "x", "x", "x", "x", "x") for i, t in enumerate(texts)]
     return found + found[:3] + [(None, "no id", "en", None, None, None, None, None, None)]
@@ -108,7 +108,7 @@ def best_phrases(rows, longest, least, share, reported):
 def test_phrases(spark, rows, longest, least, bits, monkeypatch):
     # A small bitmap mistakes many rare paths for frequent ones, which must not matter.
     monkeypatch.setattr(phrases, "_BITMAP_BITS", bits)
-    monkeypatch.setattr(phrases, "_BLOCK", 5_000)
+    monkeypatch.setattr(words, "TEXT_BLOCK", 5_000)
     some = [r for r in rows if len(r[1] or "") < 10_000]
     found = phrases.collocations(spark.createDataFrame(some, TEXTS), longest, least, 50, 60)
     assert {tuple(r) for r in found.collect()} == best_phrases(some, longest, least, 50, 60)

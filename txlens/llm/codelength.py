@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txlens.llm.words import SPACES, between, hash_words
+from txlens.llm.words import SPACES, between, hash_words, summed, text_blocks
 from txlens.session import materialize
 from txlens.sources.tables import read_table
 
 ORDER = 4
-# Text per chunk of documents, and bytes looked at together within it.
+# Text per chunk of documents, and n-grams looked at together within it.
 CHUNK_BYTES = 32 << 20
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 # UTF-8 never has this byte. It ends every text, and stands before the first byte.
 _END = 0xFF
 _GAPS = np.isin(np.arange(256), [_END, *SPACES])
@@ -51,13 +51,6 @@ def _between_texts(starts: np.ndarray, size: int, order: int) -> np.ndarray:
     return (after[:, None] + np.arange(order - 1) - order).ravel() if order > 1 else np.zeros(0, np.int64)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
-
-
 def count_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Different n-grams of ``order + 1`` bytes that end inside a text or with it, and their counts."""
     data, starts = _joined(texts, order)
@@ -68,7 +61,7 @@ def count_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndar
         keep = np.ones(len(keys), bool)
         keep[skipped[(skipped >= at) & (skipped < at + len(keys))] - at] = False
         found.append(np.unique(keys[keep], return_counts=True))
-    return _summed(*(np.concatenate(part) for part in zip(*found))) if found and len(texts) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    return summed(*(np.concatenate(part) for part in zip(*found))) if found and len(texts) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def count_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,37 +112,46 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     """
 
     def ask(part: pa.Table) -> pa.Table:
-        rows = []
+        grams, words = [], []
         for learnt in (True, False):
-            texts = part.filter(pa.compute.equal(part["learnt"], learnt))["text"]
-            for word, (keys, counts) in ((False, count_grams(texts, order)), (True, count_words(texts))):
-                rows.append((keys, counts * learnt, np.full(len(keys), word)))
-        keys, counts, word = (np.concatenate(x) for x in zip(*rows))
-        return pa.table({"chunk": pa.repeat(part["chunk"][0], len(keys)), "word": word, "key": keys.view(np.int64), "n": counts.astype(np.int64)})
+            for block in text_blocks(part.filter(pa.compute.equal(part["learnt"], learnt)).to_batches()):
+                for found, (keys, counts) in ((grams, count_grams(block["text"], order)), (words, count_words(block["text"]))):
+                    found.append((keys, counts * learnt))
+        (grams, counts), (words, word_counts) = (summed(*(np.concatenate(x) for x in zip(*found))) for found in (grams, words))
+        return pa.table({
+            "chunk": pa.repeat(part["chunk"][0], len(grams) + len(words)), "word": np.arange(len(grams) + len(words)) >= len(grams),
+            "key": np.concatenate([grams, words]).view(np.int64), "n": np.concatenate([counts, word_counts]),
+        })
 
     def score(part: pa.Table, answers: pa.Table) -> pa.Table:
         def table(word):
             some = answers.filter(pa.compute.equal(answers["word"], word))
             keys, values = some["key"].to_numpy().view(np.uint64), some["value"].to_numpy()
-            order_ = np.argsort(keys)
-            return keys[order_], values[order_]
+            by_key = np.argsort(keys)
+            return keys[by_key], values[by_key]
 
         (grams, costs), (words, counts) = table(False), table(True)
-        data, starts = _joined(part["text"], order)
-        windows, mask = _grams(data, order), np.uint64((1 << 8 * (order + 1)) - 1)
-        cost = np.empty(len(windows), np.float32)
-        for at in range(0, len(windows), _BLOCK):
-            cost[at : at + _BLOCK] = costs[np.minimum(np.searchsorted(grams, windows[at : at + _BLOCK] & mask), len(grams) - 1)]
-        cost[_between_texts(starts, len(data) - 8, order)] = 0
-        first, end = between(data[:-8], _GAPS)
-        known = counts[np.searchsorted(words, hash_words(data, first, end))] if len(first) else np.zeros(0)
-        # Sums over the words of each text, as differences of running sums.
-        ends = np.append(np.searchsorted(first, starts), len(first))
-        per_text = lambda values: np.diff(np.append(0.0, np.cumsum(values, dtype=np.float64))[ends])
-        return pa.table({
-            "doc_id": part["doc_id"], "learnt": part["learnt"], "words": np.diff(ends), "known": per_text(known > 0).astype(np.int64),
-            "word_score": per_text(np.log10(known + 1)), "score": -np.add.reduceat(cost, starts - order, dtype=np.float64) / math.log(10),
-        })
+        mask = np.uint64((1 << 8 * (order + 1)) - 1)
+
+        def scored(block: pa.Table) -> pa.Table:
+            data, starts = _joined(block["text"], order)
+            windows = _grams(data, order)
+            cost = np.empty(len(windows), np.float32)
+            for at in range(0, len(windows), _BLOCK):
+                # N-grams between texts have no cost, and may lie beyond the last.
+                cost[at : at + _BLOCK] = costs[np.minimum(np.searchsorted(grams, windows[at : at + _BLOCK] & mask), len(grams) - 1)]
+            cost[_between_texts(starts, len(data) - 8, order)] = 0
+            first, end = between(data[:-8], _GAPS)
+            known = counts[np.searchsorted(words, hash_words(data, first, end))] if len(first) else np.zeros(0)
+            # Sums over the words of each text, as differences of running sums.
+            ends = np.append(np.searchsorted(first, starts), len(first))
+            per_text = lambda values: np.diff(np.append(0.0, np.cumsum(values, dtype=np.float64))[ends])
+            return pa.table({
+                "doc_id": block["doc_id"], "learnt": block["learnt"], "words": np.diff(ends), "known": per_text(known > 0).astype(np.int64),
+                "word_score": per_text(np.log10(known + 1)), "score": -np.add.reduceat(cost, starts - order, dtype=np.float64) / math.log(10),
+            })
+
+        return pa.concat_tables(map(scored, text_blocks(part.to_batches())))
 
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learnt"))
     size = docs.agg(F.sum(F.octet_length("text") + order)).first()[0] or 0
@@ -162,7 +164,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     train_tokens, kinds = tokens["n"] + n_ends, tokens["kinds"] + (n_ends > 0)
     costs = code_lengths(totals.where("NOT word").select("key", "n"), order).select(F.lit(False).alias("word"), "key", F.col("cost").alias("value"))
     values = materialize(costs.unionByName(totals.where("word").select("word", "key", F.col("n").cast("double").alias("value"))), "corpus-values")
-    answers = asked.select("chunk", "word", "key").distinct().join(values, ["word", "key"])
+    answers = asked.select("chunk", "word", "key").join(values, ["word", "key"])
     scored = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, "doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", learnt boolean, words bigint, known bigint, word_score double, score double"
     )

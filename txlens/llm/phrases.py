@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txlens.llm.words import BASE, between, hash_words, mix
+from txlens.llm.words import BASE, between, hash_words, mix, summed, text_blocks
 from txlens.session import materialize
 from txlens.sources.tables import read_table
 
@@ -34,30 +34,11 @@ PIECE_ENDS = (10, 11, 12, 13, *b".,;:!?")
 
 _ENDS = np.isin(np.arange(256), PIECE_ENDS)
 _GAPS = _ENDS | np.isin(np.arange(256), [9, 32])
-# Text whose paths are counted together.
-_BLOCK = 16 << 20
 _BITMAP_BITS = 27
 # Text per range of hashes in which frequent path starts are sought.
 _RANGE_BYTES = 32 << 20
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of all batches in tables of about one block of text, or of one longer text."""
-    waiting, size = [], 0
-    for batch in batches:
-        lengths = pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
-        start = 0
-        for i, length in enumerate(lengths):
-            if size and size + length > _BLOCK:
-                waiting.append(batch.slice(start, i - start))
-                yield pa.Table.from_batches(waiting)
-                waiting, size, start = [], 0, i
-            size += int(length)
-        waiting.append(batch.slice(start))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 class Paths:
     """Paths of up to ``longest`` words from every word of some texts, as hashes by length."""
 
@@ -86,20 +67,13 @@ class Paths:
         return b" ".join(self.data[self.first[i] : self.end[i]].tobytes() for i in range(at, at + size)).decode()
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
-
-
 def _frequent_starts(docs: DataFrame, longest: int, least: int) -> np.ndarray:
     """Bitmap over the highest bits of path hashes; set where ``least`` or more paths may start alike."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     range_bits = min(16, (size // _RANGE_BYTES).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in text_blocks(batches):
             paths = Paths(block, longest)
             keys = np.concatenate([(s[w] >> np.uint64(32)).astype(np.uint32) for s, w in zip(paths.starts, paths.whole)])
             keys, counts = np.unique(keys, return_counts=True)
@@ -109,7 +83,7 @@ def _frequent_starts(docs: DataFrame, longest: int, least: int) -> np.ndarray:
             yield pa.RecordBatch.from_pylist([dict(zip(("range", "keys", "counts"), r)) for r in rows], pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     def mark(rows: pa.Table) -> pa.Table:
-        keys, counts = _summed(*(np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()]) for name, kind in (("keys", np.uint32), ("counts", np.uint8))))
+        keys, counts = summed(*(np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()]) for name, kind in (("keys", np.uint32), ("counts", np.uint8))))
         bits = np.zeros(1 << (_BITMAP_BITS - range_bits), bool)
         bits[(keys[counts >= min(least, 255)] >> np.uint32(32 - _BITMAP_BITS)) & np.uint32(len(bits) - 1)] = True
         return pa.table({"range": rows["range"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
@@ -133,7 +107,7 @@ def phrase_graph(docs: DataFrame, longest: int = PHRASE_WORDS, least: int = LEAS
     frequent = _frequent_starts(docs, longest, least)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in text_blocks(batches):
             paths = Paths(block, longest)
             size = np.zeros(len(paths.first), np.int8)
             for i, (start, whole) in enumerate(zip(paths.starts, paths.whole)):

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 SPACES = (9, 10, 11, 12, 13, 32)
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-# Bytes hashed at a time.
-_BLOCK = 1 << 22
+# Bytes hashed at a time, and texts that are worked on together.
+_BLOCK = 1 << 20
+TEXT_BLOCK = 1 << 22
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -53,3 +57,28 @@ def _inverse(powers: np.ndarray, places: np.ndarray) -> np.ndarray:
     for _ in range(4):
         found *= np.uint64(2) - odd * found
     return found
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of all batches in tables of up to one block of ``text``, or of one longer text."""
+    waiting, size = [], 0
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        start = 0
+        for i, length in enumerate(lengths):
+            if size and size + length > TEXT_BLOCK:
+                waiting.append(batch.slice(start, i - start))
+                yield pa.Table.from_batches(waiting)
+                waiting, size, start = [], 0, i
+            size += int(length)
+        waiting.append(batch.slice(start))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the counts of each."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64) if len(first) else counts.astype(np.int64)
