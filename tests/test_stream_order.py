@@ -43,3 +43,22 @@ def test_repeats_within_the_horizon_are_dropped(spark, scratch_dir):
     got = spark.read.parquet(f"{scratch_dir}/out").selectExpr("request_id", f"(unix_seconds(received_at) - {int(start.timestamp())}) div 60 AS m")
     assert sorted(map(tuple, got.collect())) == [(1, 0), (2, 5), (2, 66), (2, 300), (3, 100)]
     assert spark.read.parquet(f"{scratch_dir}/memory/2").count() == 1
+
+
+def test_hours_are_emitted_once_and_forgotten(spark, sf0001, scratch_dir):
+    """In several micro-batches, each hour comes out of one of them, and only open hours are kept."""
+    records = first_deliveries(read_table(spark, sf0001, "live_requests")).select(*[f.name for f in LIVE_REQUESTS_SCHEMA.fields])
+    times = sorted(r.received_at for r in records.select("received_at").collect())
+    cuts = [times[0], times[len(times) // 3], times[2 * len(times) // 3], times[-1] + timedelta(seconds=1)]
+    for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        records.where((records.received_at >= start) & (records.received_at < end)).coalesce(1).write.parquet(f"{scratch_dir}/src/{k}")
+        stream = spark.readStream.schema(LIVE_REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/src")
+        requests.close_hours(stream, f"{scratch_dir}/hours", f"{scratch_dir}/ck")
+        newest = max(t for t in times if t < end)
+        left = {r.window_start for r in requests.open_hours(spark, f"{scratch_dir}/hours").collect()}
+        assert all(hour + timedelta(hours=3) > newest for hour in left)
+    closed = spark.read.parquet(f"{scratch_dir}/hours/closed")
+    assert closed.select("batch_id").distinct().count() > 1
+    found = closed.drop("batch_id").unionByName(requests.hourly_volume(requests.open_hours(spark, f"{scratch_dir}/hours")))
+    key = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    assert key(found) == key(requests.hourly_volume(requests.hourly_partials(records)))

@@ -125,37 +125,25 @@ def _build(name: str, rows) -> LogisticModel:
 
 
 def load_model(model_terms: DataFrame, model_name: str) -> LogisticModel:
-    """Load one saved model; fails for a name that does not exist."""
-    rows = (
-        model_terms.where(F.col("model_name") == model_name)
-        .select("term", "mean", "std", "coefficient")
-        .distinct()
-        .collect()
-    )
-    if not rows:
+    """Load one saved model; fails for a name that does not exist or has several fits."""
+    found = load_models(model_terms.where(F.col("model_name") == model_name))
+    if not found:
         raise ValueError(f"no saved model named {model_name!r}")
-    if len({r["term"] for r in rows}) < len(rows):
-        raise ValueError(f"several fits are saved under the name {model_name!r}")
-    return _build(model_name, rows)
+    return found[0]
 
 
 def load_models(model_terms: DataFrame) -> list[LogisticModel]:
-    """Load every saved model, ordered by name.
+    """Load every saved model, ordered by name; fails if a name has several fits.
 
-    The registry is checked to be small before it is read (each model is at most
-    one row per known term); larger registries are scored in several passes by
-    the callers through ``chunks``.
+    A registry has a handful of rows per model, whatever the size of the data. Callers score
+    many models in several passes, through ``chunks``.
     """
-    distinct_rows = model_terms.select("model_name", "term", "mean", "std", "coefficient").dropDuplicates(
-        ["model_name", "term"]
-    )
-    limit = 100_000
-    rows = distinct_rows.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("model registry too large to load at once")
     by_name: dict[str, list] = {}
-    for r in rows:
+    for r in model_terms.select("model_name", "term", "mean", "std", "coefficient").distinct().toLocalIterator():
         by_name.setdefault(r["model_name"], []).append(r)
+    for name, rows in by_name.items():
+        if len({r["term"] for r in rows}) < len(rows):
+            raise ValueError(f"several fits are saved under the name {name!r}")
     return [_build(name, by_name[name]) for name in sorted(by_name)]
 
 

@@ -21,7 +21,7 @@ the final table as a batch DataFrame.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,10 +43,12 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("received_date", T.DateType()),
     ]
 )
-# A record is late when it arrives more than this long after its transaction time.
 # Last delivery of each record, as remembered between micro-batches.
 MEMORY_SCHEMA = "request_id bigint, transaction_id bigint, received_at timestamp"
+# Partial counts of hours that may still change, as kept between micro-batches.
+OPEN_HOURS_SCHEMA = "window_start timestamp, customer_id bigint, n bigint, total_amount double, batch_id bigint, received_until timestamp"
 
+# A record is late when it arrives more than this long after its transaction time.
 LATE_AFTER = "2 hours"
 LATE_SECONDS = 2 * 3600
 
@@ -234,15 +236,8 @@ def hourly_partials(records: DataFrame) -> DataFrame:
     )
 
 
-def hourly_volume(partials: DataFrame, received_until: datetime | None = None) -> DataFrame:
-    """Records, amount and customers per hour.
-
-    With ``received_until``, the time up to which all records have been received, only hours
-    that can no longer change: later records of theirs would be late.
-    """
-    if received_until is not None:
-        closed = F.lit(received_until).cast("timestamp") - F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATE_AFTER}")
-        partials = partials.where(F.col("window_start") <= closed)
+def hourly_volume(partials: DataFrame) -> DataFrame:
+    """Records, amount and customers per hour."""
     per_customer = partials.groupBy("window_start", "customer_id").agg(
         F.sum("n").alias("n"), F.sum("total_amount").alias("total_amount")
     )
@@ -253,6 +248,43 @@ def hourly_volume(partials: DataFrame, received_until: datetime | None = None) -
     )
 
 
+def close_hours(records: DataFrame, path: str, checkpoint: str) -> None:
+    """Emit each hour of a stream of records once, as soon as later records of it would be late.
+
+    ``records`` come once each and in order of arrival. Hours are written to ``path``/closed by
+    the micro-batch that closes them. Counts of open hours are kept in ``path``/open, in two
+    places that take turns: a repeated batch finds what the one before it left, and what
+    belongs to closed hours is gone with the next batch. A row without hour tells how far the
+    stream has come.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        partials = hourly_partials(batch)
+        newest = batch.agg(F.max("received_at")).first()[0]
+        if batch_id:
+            before = spark.read.schema(OPEN_HOURS_SCHEMA).parquet(f"{path}/open/{(batch_id - 1) % 2}")
+            known = before.where("window_start IS NULL").first()["received_until"]
+            newest = max((t for t in (newest, known) if t), default=None)
+            partials = partials.unionByName(before.where("window_start IS NOT NULL").select(partials.columns))
+        until = F.lit(newest).cast("timestamp")
+        closed = F.coalesce(F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATE_AFTER}") <= until, F.lit(False))
+        partials = partials.groupBy("window_start", "customer_id").agg(F.sum("n").alias("n"), F.sum("total_amount").alias("total_amount"))
+        hourly_volume(partials.where(closed)).write.mode("overwrite").parquet(f"{path}/closed/batch_id={batch_id}")
+        mark = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), until.alias("received_until"))
+        left = partials.where(~closed).withColumn("batch_id", F.lit(batch_id).cast("long")).unionByName(mark, allowMissingColumns=True)
+        left.write.mode("overwrite").parquet(f"{path}/open/{batch_id % 2}")
+
+    _drain(records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def open_hours(spark: SparkSession, path: str) -> DataFrame:
+    """Counts of the hours that ``close_hours`` has not closed yet."""
+    kept = spark.read.schema(OPEN_HOURS_SCHEMA).parquet(f"{path}/open/*")
+    newest = kept.agg(F.max("batch_id")).first()[0]
+    return kept.where((F.col("batch_id") == newest) & F.col("window_start").isNotNull())
+
+
 def minute_delivery_partials(requests: DataFrame) -> DataFrame:
     """Deliveries per arrival minute and request, repeats included."""
     minute = F.date_trunc("minute", "received_at").alias("minute_start")
@@ -366,8 +398,9 @@ def run_stream_minute_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volume of the whole stream; its end closes the hours still open."""
     base, firsts = _landed(spark, folder)
-    write_partials(landed_stream(spark, firsts), hourly_partials, f"{base}/hourly", f"{base}/ck/hourly")
-    return hourly_volume(spark.read.parquet(f"{base}/hourly"))
+    close_hours(landed_stream(spark, firsts), f"{base}/hours", f"{base}/ck/hours")
+    closed = spark.read.parquet(f"{base}/hours/closed").drop("batch_id")
+    return closed.unionByName(hourly_volume(open_hours(spark, f"{base}/hours")))
 
 
 def run_stream_dedup_horizon(spark: SparkSession, folder: str) -> DataFrame:
