@@ -76,7 +76,7 @@ def test_purge_leaves_other_months_alone(spark, scratch_dir):
     log = spark.createDataFrame(
         [(1, 7, "upload"), (2, 8, "upload"), (3, 7, "delete")], "log_id long, dataset_id long, action string"
     ).selectExpr("*", "timestamp'2026-01-01' at", "'a' file_name", "'' description", "'' file_path")
-    march = lambda: set(glob.glob(f"{scratch_dir}/store/tx_month=03-2025/*"))
+    march = lambda: set(glob.glob(f"{scratch_dir}/store/tx_month=03-2025/*/*"))
     before = march()
     for removed in (3, 0):
         report = catalog.purge_deleted_datasets(log, spark.table("store_test_purge"), "store_test_purge")

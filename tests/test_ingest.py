@@ -6,9 +6,11 @@ import os
 import re
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from txlens.functions.model import load_model
-from txlens.plans import browse, ingest
+from txlens.plans import browse, catalog, ingest
 from txlens.plans.scoring import with_score
 from txlens.sources.tables import read_model_terms, read_table, read_transactions
 
@@ -162,8 +164,8 @@ def test_stopped_load_counts_once(spark, sf0001, scratch_dir):
     lines, store = read_table(spark, sf0001, "upload_lines"), f"{scratch_dir}/uploads"
     rows, rejects = ingest.parse_uploads(lines)
     # What a load leaves behind that stops before its end.
-    left = rows.limit(5).selectExpr("*", "CAST(null AS bigint) dataset_id", "'stopped' load", "'01-2025' tx_month")
-    left.write.partitionBy("load", "tx_month").parquet(f"{store}/rows")
+    left = rows.limit(5).selectExpr("upload_id", "line_no", "'stopped' load", "true published", "'01-2025' tx_month")
+    left.write.partitionBy("load", "published", "tx_month").parquet(f"{store}/rows")
     assert ingest.stored(spark, store, "rows").count() == 0
     for _ in range(2):
         ingest.ingest_uploads(lines, store)
@@ -171,27 +173,47 @@ def test_stopped_load_counts_once(spark, sf0001, scratch_dir):
         assert ingest.stored(spark, store, "rejects").count() == rejects.count()
 
 
-def test_published_uploads_are_datasets(spark, sf001, scratch_dir):
+def test_published_uploads_are_datasets(spark, sf001, scratch_dir, monkeypatch):
+    """After stops and repeats, a new dataset is browsed, opened, scored, counted and purged like any other."""
     lines, forms, log = (read_table(spark, sf001, t) for t in ("upload_lines", "upload_forms", "dataset_log"))
-    store, transactions = f"{scratch_dir}/uploads", read_transactions(spark, sf001)
-    half = lines.where("upload_id % 2 = 0")
-    ingest.ingest_uploads(half, store, forms, log)
-    ingest.ingest_uploads(lines, store, forms, log)
-    published = ingest.with_published_rows(transactions, store)
-    model = load_model(read_model_terms(spark, sf001), "amount_time_v1")
-    report = {r["upload_id"]: r for r in ingest.run_publish_uploads(spark, sf001).collect()}
+    transactions, model = read_transactions(spark, sf001), load_model(read_model_terms(spark, sf001), "amount_time_v1")
+    table, registry, store = "store_test_published", "registry_test_published", f"{scratch_dir}/uploads"
+    catalog.store_by_month(transactions, table, f"{scratch_dir}/store")
+    catalog.merge_into_catalog(log, registry, f"{scratch_dir}/registry")
+    publish = lambda some: ingest.publish_uploads(some, forms, store, registry, table, model)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "publish_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish(lines.where("upload_id % 2 = 0"))
+    publish(lines)
+    report = {r["upload_id"]: r for r in publish(lines).collect()}
     accepted = {r["upload_id"] for r in ingest.upload_headers(lines).where("accepted").collect()}
     names = {r["upload_id"]: (r["dataset_id"], r["file_name"]) for r in forms.collect() if r["upload_id"] in accepted}
     assert {u: (r["dataset_id"], r["file_name"]) for u, r in report.items()} == names
+    published = spark.table(table)
+    assert published.count() == transactions.count() + sum(r["n_rows"] for r in report.values())
     actions = ingest.stored(spark, store, "actions")
     assert actions.count() == len(names) == actions.select("log_id").distinct().count()
     assert actions.agg({"log_id": "min"}).first()[0] > log.agg({"log_id": "max"}).first()[0]
+
     largest = max(report.values(), key=lambda r: r["n_rows"])
-    mine = published.where(published.dataset_id == largest["dataset_id"])
-    assert browse.browse_count(published, largest["dataset_id"], None, None).first()["n"] == largest["n_rows"] > 0
-    scores = [r["fraud_probability"] for r in with_score(mine, model).collect() if r["fraud_probability"] is not None]
+    new, n = largest["dataset_id"], largest["n_rows"]
+    assert n > 0 and browse.browse_count(published, new, None, None).first()["n"] == n
+    whole_log = log.unionByName(actions.select(log.columns))
+    opened = catalog.open_dataset(whole_log, published, new)
+    month = opened.first()["tx_month"]
+    assert opened.where("tx_time IS NOT NULL").count() == n and catalog.open_dataset(whole_log, published, new, month).count() > 0
+    assert browse.browse_page(published, new, None, None, start=0).count() == min(n, 50)
+    stats = catalog.dataset_catalog_stats(whole_log, published).where(F.col("dataset_id") == new).first()
+    assert stats["n_rows"] == n and stats["first_time"] is not None
+    scores = [r["fraud_probability"] for r in with_score(published.where(F.col("dataset_id") == new), model).collect() if r["fraud_probability"] is not None]
     assert len(scores) == largest["n_scored"] and math.isclose(100 * sum(scores) / len(scores), largest["fraud"])
-    assert published.count() == transactions.count() + sum(r["n_rows"] for r in report.values())
+
+    deleted = spark.createDataFrame([(10**6, new, "delete")], "log_id bigint, dataset_id bigint, action string")
+    removed = catalog.purge_deleted_datasets(whole_log.unionByName(deleted, allowMissingColumns=True), published, table)
+    assert removed.where(F.col("dataset_id") == new).first()["n_removed"] == n
+    publish(lines)
+    assert spark.table(table).where(F.col("dataset_id") == new).isEmpty()
 
 
 def test_small_lines(spark):

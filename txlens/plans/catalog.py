@@ -9,6 +9,8 @@ partitioned by ``dataset_id`` over that dataset's actions only.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,8 +174,8 @@ def deleted_datasets(dataset_log: DataFrame) -> DataFrame:
 def purge_deleted_datasets(dataset_log: DataFrame, transactions: DataFrame, store_table: str | None = None) -> DataFrame:
     """Rows per deleted dataset; when ``store_table`` is given, they are removed from it.
 
-    Only months that hold such rows are written again, each replaced as a whole when the
-    write commits. Rows are counted in the store, so a rerun reports none.
+    Only partitions that hold such rows are written again. Rows are counted in the store, so
+    a rerun reports none.
     """
     deleted = deleted_datasets(dataset_log)
     spark = dataset_log.sparkSession
@@ -190,24 +192,26 @@ def purge_deleted_datasets(dataset_log: DataFrame, transactions: DataFrame, stor
 
 
 def _remove_datasets(stored: DataFrame, deleted: DataFrame, table: str) -> None:
-    spark = stored.sparkSession
-    months = stored.join(deleted, "dataset_id", "left_semi").select("tx_month").distinct()
-    months = materialize(months, "purged-months").withColumnRenamed("tx_month", "m")
-    kept = stored.join(months, F.col("tx_month").eqNullSafe(F.col("m")), "left_semi").join(deleted, "dataset_id", "left_anti")
-    # Written apart first: a month is never read while it is replaced.
-    kept = materialize(kept.select(stored.columns), "kept-rows")
-    mode = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(mode)
-    spark.conf.set(mode, "dynamic")
-    try:
-        kept.hint("rebalance", "tx_month").write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(mode, before)
-    # Months without any row left have nothing to be replaced with.
-    emptied = months.join(kept.select("tx_month").distinct(), F.col("m").eqNullSafe(F.col("tx_month")), "left_anti")
-    for month in emptied.toLocalIterator():
-        value = "null" if month["m"] is None else f"'{month['m']}'"
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (tx_month = {value})")
+    """Write what stays of each affected partition to new files, then point the partition at them.
+
+    A partition has its old files or its new ones at any time. So a run that stops on its way
+    loses nothing, and the next one removes the rest.
+    """
+    spark, parts = stored.sparkSession, ["tx_month", "load"]
+    affected = materialize(stored.join(deleted, "dataset_id", "left_semi").select(parts).distinct(), "purged-months")
+    same = (F.col("tx_month").eqNullSafe(F.col("m"))) & (F.col("load") == F.col("l"))
+    kept = stored.join(affected.toDF("m", "l"), same, "left_semi").join(deleted, "dataset_id", "left_anti").select(stored.columns)
+    folder = f"{_table_location(spark, table)}/rewritten-{uuid.uuid4().hex}"
+    kept.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder)
+    left = spark.read.schema(stored.schema).parquet(folder).select(*parts, F.lit(True).alias("left")).distinct()
+    partitions = affected.toDF("m", "l").join(left, same, "left").select("m", "l", "left").collect()
+    if any(row["left"] is None for row in partitions):
+        kept.drop(*parts).limit(0).write.parquet(f"{folder}/nothing")
+    for month, load, has_rows in partitions:
+        value = "null" if month is None else f"'{month}'"
+        place = f"tx_month={month or '__HIVE_DEFAULT_PARTITION__'}/load={load}" if has_rows else "nothing"
+        spark.sql(f"ALTER TABLE {table} PARTITION (tx_month = {value}, load = '{load}') SET LOCATION '{folder}/{place}'")
+    spark.catalog.refreshTable(table)
 
 
 def dataset_growth(dataset_log: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -243,7 +247,9 @@ def store_by_month(
     path: str | None = None,
     comment: str = "Card transactions partitioned by transaction month (MM-yyyy)",
 ) -> DataFrame:
-    """Store every row with its parsed time in a table partitioned by ``tx_month``.
+    """Store every row with its parsed time in a table partitioned by ``tx_month`` and ``load``.
+
+    ``load`` is ``first`` for these rows; later loads add partitions of their own.
 
     Rows are clustered by month with a ``rebalance`` hint before writing: adaptive
     execution splits a busy month over as many writer tasks as its size needs and
@@ -255,8 +261,8 @@ def store_by_month(
     if spark.catalog.tableExists(table):
         raise ValueError(f"table {table} already exists")
     t = valid_time("tx_datetime")
-    rows = transactions.withColumn("tx_time", t).withColumn("tx_month", month_text(t))
-    writer = rows.hint("rebalance", "tx_month").write.partitionBy("tx_month").format("parquet")
+    rows = transactions.withColumn("tx_time", t).withColumn("tx_month", month_text(t)).withColumn("load", F.lit("first"))
+    writer = rows.hint("rebalance", "tx_month").write.partitionBy("tx_month", "load").format("parquet")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
@@ -266,7 +272,7 @@ def store_by_month(
 
 
 def run_dataset_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    table = _run_table_name("dataset_registry")
+    table = run_table_name("dataset_registry")
     return merge_into_catalog(read_table(spark, folder, "dataset_log"), table, scratch_path(spark, table))
 
 
@@ -274,14 +280,12 @@ def run_dataset_catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
     return dataset_catalog_stats(read_table(spark, folder, "dataset_log"), read_transactions(spark, folder))
 
 
-def _run_table_name(prefix: str) -> str:
-    import uuid
-
+def run_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
 def run_store_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    table = _run_table_name("transactions_by_month")
+    table = run_table_name("transactions_by_month")
     return store_by_month(read_transactions(spark, folder), table, path=scratch_path(spark, table))
 
 
@@ -290,14 +294,14 @@ def run_dataset_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_open_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    table = _run_table_name("transactions_by_month")
+    table = run_table_name("transactions_by_month")
     store_by_month(read_transactions(spark, folder), table, path=scratch_path(spark, table))
     return open_dataset(read_table(spark, folder, "dataset_log"), spark.table(table))
 
 
 def run_purge_deleted_datasets(spark: SparkSession, folder: str) -> DataFrame:
     transactions = read_transactions(spark, folder)
-    table = _run_table_name("transactions_by_month")
+    table = run_table_name("transactions_by_month")
     store_by_month(transactions, table, path=scratch_path(spark, table)).collect()
     report = purge_deleted_datasets(read_table(spark, folder, "dataset_log"), transactions, table)
     return report

@@ -2,7 +2,7 @@
 
 An upload store is a folder with these tables:
 
-- ``rows``: the typed rows of good lines, by month;
+- ``rows``: the typed rows of good lines, by month, those of published datasets apart;
 - ``rejects``: refused uploads and bad lines with a reason;
 - ``actions``: what the dataset registry has to add for the accepted uploads;
 - ``uploads``: the uploads that each load took in;
@@ -21,7 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.functions.times import month_text
+from txlens.functions.times import TIME_FORMAT, month_text
+from txlens.plans.catalog import merge_into_catalog, run_table_name, store_by_month
 from txlens.session import scratch_path
 from txlens.sources.tables import read_table
 from txlens.sources.uploads import DECIMAL_SHAPE, ROW_COLUMNS, good_rows, header_info, parsed_lines, rejected_lines, split_fields
@@ -50,8 +51,8 @@ def upload_headers(lines: DataFrame) -> DataFrame:
 
 
 STORE_SCHEMAS = {
-    "rows": "upload_id bigint, line_no int, transaction_id bigint, tx_datetime timestamp, customer_id bigint, "
-    "terminal_id bigint, tx_amount double, tx_fraud int, dataset_id bigint, load string, tx_month string",
+    "rows": "upload_id bigint, line_no int, transaction_id bigint, tx_datetime string, customer_id bigint, terminal_id bigint, "
+    "tx_amount double, tx_fraud int, tx_time timestamp, dataset_id bigint, load string, published boolean, tx_month string",
     "rejects": "upload_id bigint, line_no int, reason string, line string, load string",
     "actions": "log_id bigint, upload_id bigint, dataset_id bigint, action string, at timestamp, file_name string, "
     "description string, file_path string, load string",
@@ -76,9 +77,10 @@ def _stored_files(spark: SparkSession, store: str, name: str) -> DataFrame:
         return spark.createDataFrame([], STORE_SCHEMAS[name])
 
 
-def stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+def stored(spark: SparkSession, store: str, name: str, keep_load: bool = False) -> DataFrame:
     """Table ``name`` of an upload store as its finished loads left it; empty before the first."""
-    return _stored_files(spark, store, name).join(_stored_files(spark, store, "loads"), "load", "left_semi").drop("load")
+    rows = _stored_files(spark, store, name).join(_stored_files(spark, store, "loads"), "load", "left_semi")
+    return rows if keep_load else rows.drop("load")
 
 
 def ingest_uploads(lines: DataFrame, store: str, forms: DataFrame | None = None, dataset_log: DataFrame | None = None) -> None:
@@ -95,7 +97,8 @@ def ingest_uploads(lines: DataFrame, store: str, forms: DataFrame | None = None,
 
     new = lines.join(stored(spark, store, "uploads"), "upload_id", "left_anti")
     rows, rejects = parse_uploads(new)
-    rows = rows.withColumn("tx_month", month_text("tx_datetime"))
+    # As the transaction store has them: raw text and parsed time.
+    rows = rows.withColumns({"tx_month": month_text("tx_datetime"), "tx_time": F.col("tx_datetime"), "tx_datetime": F.date_format("tx_datetime", TIME_FORMAT)})
     if forms is None:
         rows = rows.withColumn("dataset_id", F.lit(None).cast("bigint"))
     else:
@@ -103,7 +106,7 @@ def ingest_uploads(lines: DataFrame, store: str, forms: DataFrame | None = None,
         add(actions, "actions")
         written = _stored_files(spark, store, "actions").where(F.col("load") == load)
         rows = rows.join(written.select("upload_id", "dataset_id"), "upload_id", "left")
-    add(rows.hint("rebalance", "tx_month"), "rows", "tx_month")
+    add(rows.withColumn("published", F.col("dataset_id").isNotNull()).hint("rebalance", "tx_month"), "rows", "published", "tx_month")
     add(rejects, "rejects")
     add(new.select("upload_id").distinct(), "uploads")
     # One row in one file: it is there or not.
@@ -136,39 +139,65 @@ def upload_actions(lines: DataFrame, forms: DataFrame, known: DataFrame, dataset
     )
 
 
-def with_published_rows(transactions: DataFrame, store: str) -> DataFrame:
-    """``transactions`` and the rows of all published uploads, for browsing and scoring by dataset id."""
-    rows = stored(transactions.sparkSession, store, "rows").where("dataset_id IS NOT NULL")
-    rows = rows.withColumn("tx_datetime", F.date_format("tx_datetime", "yyyy-MM-dd HH:mm:ss"))
-    return transactions.unionByName(rows.select([c for c in transactions.columns if c in rows.columns]), allowMissingColumns=True)
+def publish_rows(spark: SparkSession, store: str, table: str) -> None:
+    """Add the rows of all published datasets to the transaction table ``table``.
+
+    ``table`` was made by ``store_by_month``. The files stay where they are: each month of a
+    finished load becomes a partition of the table, all in one step. What is a partition
+    already isn't added again, so every row is in the table once, however often this runs.
+    """
+    new = stored(spark, store, "rows", keep_load=True).where("published")
+    names = new.select(F.format_string("tx_month=%s/load=%s", "tx_month", "load").alias("partition"), "tx_month", "load").distinct()
+    parts = [
+        f"PARTITION (tx_month = '{r['tx_month']}', load = '{r['load']}') LOCATION '{store}/rows/load={r['load']}/published=true/tx_month={r['tx_month']}'"
+        for r in names.join(spark.sql(f"SHOW PARTITIONS {table}"), "partition", "left_anti").toLocalIterator()
+    ]
+    if parts:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(parts)}")
 
 
-def publication_report(spark: SparkSession, store: str, registry: DataFrame, model) -> DataFrame:
+def publication_report(transactions: DataFrame, actions: DataFrame, registry: DataFrame, model) -> DataFrame:
     """Size, frauds and mean fraud score (0 to 100) of each dataset published from an upload.
 
-    Taken from the stored rows and the current entries of ``registry``. Shares and scores
-    are null where no row has a label or an amount.
+    Taken from the stored ``transactions`` and the current entries of ``registry``;
+    ``actions`` are those of the upload store. Shares and scores are null where no row has a
+    label or an amount.
     """
     from txlens.functions.model import model_inputs, with_model_inputs
 
     inputs = model_inputs()
-    rows = with_model_inputs(stored(spark, store, "rows").where("dataset_id IS NOT NULL"), parsed=True)
+    rows = with_model_inputs(transactions.join(actions.select("dataset_id"), "dataset_id", "left_semi"), "tx_time", parsed=True)
     score = F.when(F.col("tx_amount").isNotNull(), model.probability(inputs))
-    figures = rows.select("upload_id", "tx_fraud", score.alias("p")).groupBy("upload_id").agg(
+    figures = rows.select("dataset_id", "tx_fraud", score.alias("p")).groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("tx_fraud") == 1).alias("n_fraud"),
         F.count("tx_fraud").alias("n_labels"),
         F.count("p").alias("n_scored"),
         (100 * F.avg("p")).alias("fraud"),
     )
-    published = stored(spark, store, "actions").select("upload_id", "dataset_id").join(registry.select("dataset_id", "file_name"), "dataset_id")
+    published = actions.select("upload_id", "dataset_id").join(registry.select("dataset_id", "file_name"), "dataset_id")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     share = F.when(F.col("n_labels") > 0, 100.0 * F.col("n_fraud") / F.col("n_labels"))
-    return published.join(figures, "upload_id", "left").select(
+    return published.join(figures, "dataset_id", "left").select(
         "upload_id", "dataset_id", "file_name", count("n_rows"), count("n_fraud"), share.alias("pct_fraud"), count("n_scored"), "fraud"
     )
 
 
+def publish_uploads(lines: DataFrame, forms: DataFrame, store: str, registry: str, table: str, model) -> DataFrame:
+    """Turn accepted uploads into datasets that every job takes by id, and report on each.
+
+    Their entries go into the registry table ``registry`` and their rows into the transaction
+    table ``table``. Both steps can be repeated after a stop at any point.
+    """
+    spark = lines.sparkSession
+    known = spark.table(registry).select("dataset_id", F.col("last_log_id").alias("log_id"))
+    ingest_uploads(lines, store, forms, known)
+    actions = stored(spark, store, "actions")
+    current = merge_into_catalog(actions, registry)
+    publish_rows(spark, store, table)
+    return publication_report(spark.table(table), actions, current, model)
+
+
 def score_uploads(lines: DataFrame, model) -> DataFrame:
     """Score the good lines that carry an amount, without storing or registering them."""
     from txlens.functions.model import model_inputs, with_model_inputs
@@ -237,7 +266,7 @@ def run_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
 def run_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_path(spark, "uploads")
     ingest_uploads(read_table(spark, folder, "upload_lines"), store, read_table(spark, folder, "upload_forms"), read_table(spark, folder, "dataset_log"))
-    return stored(spark, store, "rows").select(*ROW_COLUMNS)
+    return stored(spark, store, "rows").withColumn("tx_datetime", F.col("tx_time")).select(*ROW_COLUMNS)
 
 
 def run_upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,12 +276,12 @@ def run_upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_publish_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every accepted upload that has a form as a dataset, and report on each."""
+    """Publish every accepted upload that has a form into a store of all transactions."""
     from txlens.functions.model import load_model
-    from txlens.plans.catalog import current_datasets, empty_state, merge_actions
-    from txlens.sources.tables import read_model_terms
+    from txlens.sources.tables import read_model_terms, read_transactions
 
-    store, log = scratch_path(spark, "uploads"), read_table(spark, folder, "dataset_log")
-    ingest_uploads(read_table(spark, folder, "upload_lines"), store, read_table(spark, folder, "upload_forms"), log)
-    registry = merge_actions(merge_actions(empty_state(spark), log), stored(spark, store, "actions"))
-    return publication_report(spark, store, current_datasets(registry), load_model(read_model_terms(spark, folder), "amount_time_v1"))
+    table, registry = run_table_name("transactions_by_month"), run_table_name("dataset_registry")
+    store_by_month(read_transactions(spark, folder), table, scratch_path(spark, table))
+    merge_into_catalog(read_table(spark, folder, "dataset_log"), registry, scratch_path(spark, registry))
+    model = load_model(read_model_terms(spark, folder), "amount_time_v1")
+    return publish_uploads(read_table(spark, folder, "upload_lines"), read_table(spark, folder, "upload_forms"), scratch_path(spark, "uploads"), registry, table, model)
