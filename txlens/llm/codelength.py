@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txlens.llm.words import SPACES, between, hash_words, summed, text_blocks
+from txlens.llm.words import SPACES, between, bound_batches, hash_words, summed, text_blocks
 from txlens.session import materialize
 from txlens.sources.tables import read_table
 
@@ -153,6 +153,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
 
         return pa.concat_tables(map(scored, text_blocks(part.to_batches())))
 
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learnt"))
     size = docs.agg(F.sum(F.octet_length("text") + order)).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)).alias("chunk")

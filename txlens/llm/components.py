@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from txlens.session import materialize
 
 
+_PARTS = 16
+
+
 def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Link the neighbours ``b`` of every ``a`` to the smallest of them and ``a`` itself."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return edges.join(smallest, "a")
+    """Link the neighbours ``b`` of every ``a`` to the smallest of them and ``a`` itself.
+
+    A node's neighbours are spread over parts, so that those of a hub don't meet in one task.
+    """
+    parts = F.explode(F.array(*map(F.lit, range(_PARTS)))).alias("part")
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"), parts)
+    return edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(_PARTS)).cast("int")).join(smallest, ["a", "part"]).drop("part")
 
 
 def _join_within_tasks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

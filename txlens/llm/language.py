@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txlens.llm.words import bound_batches
 from txlens.session import materialize
 from txlens.sources.tables import read_table
 
@@ -211,6 +212,7 @@ def learn(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
     Rows with a null language or no letter are left out. Without any other row, everything
     is of language ``und``.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     sample = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.col("n")) < sample_per_language)

@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm.components import components
+from txlens.llm.prefilter import maybe_in
+from txlens.llm.words import BASE, SPACES, between, bound_batches, hash_words, mix
 from txlens.session import materialize
 from txlens.sources.tables import read_table
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-# 56 bands of 7 registers: two sets of similarity 0.8 miss every band once in half a million.
-BANDS, ROWS = 56, 7
+# 40 bands of 6 registers: two sets of similarity 0.8 miss every band five times in a million.
+BANDS, ROWS = 40, 6
 # Candidates compared in one task.
 BLOCK = 400
 
@@ -38,16 +40,7 @@ _SMALL_SET = 4000
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-_BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTES[65:91] = _BYTES[97:123]
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+_SPACE = np.isin(np.arange(256), SPACES)
 
 
 class Shingler:
@@ -55,34 +48,21 @@ class Shingler:
 
     def __init__(self, words: int):
         self.words = words
-        self.powers = self.inverse = np.ones(1, np.uint64)
-
-    def _grow(self, size: int) -> None:
-        steps = np.full(2 * size, _BASE, np.uint64), np.full(2 * size, pow(_BASE, -1, 1 << 64), np.uint64)
-        self.powers, self.inverse = (np.concatenate([[np.uint64(1)], np.cumprod(s, dtype=np.uint64)]) for s in steps)
 
     def __call__(self, text: str | None) -> np.ndarray:
         return np.unique(self.ordered(text))
 
     def ordered(self, text: str | None) -> np.ndarray:
         """Hashes of all shingles in text order."""
-        data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-        if len(data) >= len(self.powers):
-            self._grow(len(data))
-        inside = np.zeros(len(data) + 2, np.int8)
-        inside[1:-1] = ~_SPACE[data]
-        ends = np.flatnonzero(np.diff(inside))
-        first, last = ends[::2], ends[1::2]
-        # Differences of one running sum give the hash of every word.
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * self.powers[: len(data)], dtype=np.uint64)])
-        word = _mix((sums[last] - sums[first]) * self.inverse[first])
+        data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
+        word = hash_words(data, *between(data, _SPACE))
         width = min(self.words, len(word))
         if not width:
             return word
         shingle = np.full(len(word) - width + 1, width, np.uint64)
         for k in range(width):
-            shingle = (shingle + word[k : len(word) - width + 1 + k]) * np.uint64(_BASE)
-        return _mix(shingle)
+            shingle = (shingle + word[k : len(word) - width + 1 + k]) * np.uint64(BASE)
+        return mix(shingle)
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -98,7 +78,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 def _bands(of: np.ndarray) -> np.ndarray:
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in of.reshape(BANDS, ROWS).T:
-        key = _mix(key * np.uint64(_BASE) + column)
+        key = mix(key * np.uint64(BASE) + column)
     return key.view(np.int64)
 
 
@@ -189,10 +169,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         shingler, rows = Shingler(words), []
         for text in texts:
             found = shingler(text)
-            ends = [int(_mix(found + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2)]
+            ends = [int(mix(found + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2)]
             rows.append((len(found), *ends, _bands(registers(found)) if len(found) else []))
         return pd.DataFrame(rows, columns=["n", "one", "two", "bands"])
 
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sketched = materialize(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
     distinct = materialize(
@@ -200,7 +181,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     )
     banded = distinct.select("id", F.explode("bands").alias("band"))
     shared = materialize(banded.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("band", "a"), "bands")
-    candidates = components(banded.join(shared, "band").select("a", F.col("id").alias("b")))
+    candidates = components(maybe_in(banded, shared, "band").join(shared, "band").select("a", F.col("id").alias("b")))
     links = _verified(docs, candidates, words, percent)
     linked = components(links).withColumnRenamed("id", "of")
     classes = distinct.select("one", "two", "id").join(linked, F.col("id") == F.col("of"), "left").select(
@@ -220,7 +201,9 @@ def _verified(docs: DataFrame, candidates: DataFrame, words: int, percent: int)
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = candidates.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
     spread = lambda salt: F.xxhash64(F.lit(salt), "id")
-    members = members.join(docs.withColumnRenamed("doc_id", "id"), "id").withColumn("block", F.pmod(spread("block"), F.col("blocks")))
+    # Texts of other documents are left out before they are shuffled.
+    texts = maybe_in(docs.withColumnRenamed("doc_id", "id"), candidates, "id")
+    members = members.join(texts, "id").withColumn("block", F.pmod(spread("block"), F.col("blocks")))
     members = materialize(members, "candidates")
     shared = F.pmod(spread("shared"), F.col("size")) < BLOCK // 10
     blocks = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txlens.llm.words import BASE, between, hash_words, mix, summed, text_blocks
+from txlens.llm.words import BASE, between, bound_batches, hash_words, mix, summed, text_blocks
 from txlens.session import materialize
 from txlens.sources.tables import read_table
 
@@ -103,6 +103,7 @@ def phrase_graph(docs: DataFrame, longest: int = PHRASE_WORDS, least: int = LEAS
     less than ``least`` times; it can be empty then. Null languages are ``und``, null texts
     have no words.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
     frequent = _frequent_starts(docs, longest, least)
 

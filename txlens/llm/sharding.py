@@ -123,8 +123,9 @@ def assign_shards(rows: DataFrame, group: Column, order: list[Column], shards: i
 
 
 def shard_documents(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
-    """Every document's shard: row counts differ by at most one, equal texts stay together.
+    """Every document's shard: row counts differ by at most one.
 
+    Equal texts share a shard unless it fills up among them; the rest then goes to the next.
     A null text has size 16 and the checksum of an empty text.
     """
     text = F.coalesce("text", F.lit(""))

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BASE = 0x9E3779B97F4A7C15
 SPACES = (9, 10, 11, 12, 13, 32)
@@ -15,6 +16,16 @@ _BLOCK = 1 << 20
 TEXT_BLOCK = 1 << 22
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand whole texts to Python in batches of at most ``rows``, for the rest of the session.
+
+    Spark's default of 10,000 long texts takes more memory than the work on them.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits, one to one."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
