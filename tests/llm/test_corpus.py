@@ -195,7 +195,7 @@ def test_edited_passages_are_shared():
             inserted = passage[: edits[0]] + ["new"] + passage[edits[0] :]
             for copy in (changed, inserted):
                 a, b = words(seed + 100, 70) + passage + words(seed + 200, 70), words(seed + 300, 40) + copy + words(seed + 400, 90)
-                [(start, other, n)] = passages.shared_stretches(runs(" ".join(a)), runs(" ".join(b)), 46, 0.8)
+                [(start, other, n)] = passages.shared_stretches(runs(" ".join(a)), runs(" ".join(b)), [(70, 40)], 46, 0.8)
                 assert abs(start - 70) <= 1 and abs(other - 40) <= 1 and abs(n + 4 - len(passage)) <= 1
 
 
@@ -213,6 +213,51 @@ def test_all_passages_of_a_pair_are_found(spark):
     assert sorted((r.start, r.other_start, r.words) for r in found) == [(60, 60, 50), (120, 120, 50)]
 
 
+def test_smallest_hashes_of_all_stretches():
+    values = np.random.default_rng(3).integers(0, 100, 200)
+    for among in (1, 2, 7, 46, 64, 200):
+        assert list(passages.smallest(values, among)) == [min(values[i : i + among]) for i in range(201 - among)]
+
+
+def test_neighbouring_stretches_share_signatures():
+    runs = neardup.Shingler(neardup.SHINGLE_WORDS).ordered
+    texts = [runs(" ".join(words(i, n))) for i, n in enumerate([300, 0, 49, 50, 120])]
+    signed = passages.signed_stretches(texts, 46)
+    assert set(signed["text"]) == {0, 3, 4}
+    # The first signatures cover every stretch once, and each place lies in its stretches.
+    counted = signed.groupby("text")["stretches"].sum()
+    assert counted.to_dict() == {0: 296 - 45, 3: 1, 4: 116 - 45}
+    assert ((signed["place"] >= signed["start"]) & (signed["place"] < signed["start"] + 46)).all()
+    assert (signed["stretches"] > 0).sum() < 100
+
+
+def test_passages_equal_a_search_of_all_pairs(spark):
+    """A phrase of 30 words is in every text; some pairs share exact or edited passages around it or elsewhere."""
+    phrase, texts = words(1, 30), {}
+    for i in range(120):
+        texts[i] = words(1000 + i, 60) + phrase + words(2000 + i, 60)
+    for i in range(0, 60, 2):
+        # Passages of every third pair contain the common phrase.
+        passage = words(3000 + i, 12) + phrase + words(4000 + i, 12) if i % 3 == 0 else words(3000 + i, 52 + i % 7)
+        edited = passage[:25] + ["edited"] + passage[26:] if i % 4 == 0 else passage
+        texts[i], texts[i + 1] = words(5000 + i, 40) + passage + words(6000 + i, 70), words(7000 + i, 80) + edited + words(8000 + i, 30)
+    rows = [(i, " ".join(t), "x") for i, t in texts.items()] + [(200, " ".join(words(9000, 40000) + texts[100][30:90]), "x"), (201, ""), (202, None), (None, " ".join(texts[0]), "x")]
+    found = passages.shared_passages(spark.createDataFrame([(*r, None)[:3] for r in rows], "doc_id bigint, text string, start string")).collect()
+    runs = {i: neardup.Shingler(neardup.SHINGLE_WORDS).ordered(" ".join(t)) for i, t in texts.items()}
+    near = lambda a, b: {(i, j) for i in range(0, len(a) - 45, 2) for j in range(0, len(b) - 45, 2) if (n := len(np.intersect1d(a[i : i + 46], b[j : j + 46]))) >= 0.8 * (92 - n)}
+    common = lambda a, b: len(np.intersect1d(a, b)) >= 37
+    expected = {(j, i) for i in texts for j in texts if i < j and common(runs[i], runs[j])}
+    assert expected == {(i + 1, i) for i in range(0, 60, 2)} and all(near(runs[i], runs[j]) for j, i in expected if i % 4)
+    exact = {(j, i) for j, i in expected if i % 4} | {(200, 100)}
+    pairs = {(r.doc_id, r.other_id) for r in found}
+    assert exact <= pairs <= expected | {(200, 100)}
+    assert len(pairs) >= 0.9 * (len(expected) + 1)
+
+
+def test_passages_of_no_documents(spark):
+    assert passages.shared_passages(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
 def test_licences(spark):
     plain = [(i, "\n".join(" ".join(words(10 * i + k, 12)) for k in range(3))) for i in range(60)]
     rows = plain + [(100, "some text\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, None), (103, "")]
