@@ -213,6 +213,40 @@ def test_all_passages_of_a_pair_are_found(spark):
     assert sorted((r.start, r.other_start, r.words) for r in found) == [(60, 60, 50), (120, 120, 50)]
 
 
+def made_up_key():
+    """A made-up key for the test: the structure of a P-256 key in PKCS#8 around counted bytes."""
+    value = lambda tag, data: bytes([tag, *([0x81] if len(data) > 127 else []), len(data)]) + data
+    inner = value(0x30, value(2, b"\1") + value(4, bytes(range(32))) + value(0xA1, value(3, bytes(range(66)))))
+    return value(0x30, value(2, b"\0") + value(0x30, value(6, b"\x2a\x86\x48") + value(6, b"\x2a\x87")) + value(4, inner))
+
+
+def test_keys_are_found_in_any_layout():
+    key = base64.b64encode(made_up_key()).decode()
+    lines = [key[i : i + 64] for i in range(0, len(key), 64)]
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    layouts = {
+        "plain": "\n".join([begin, *lines, end]),
+        "windows": "\r\n".join([begin, *lines, end]),
+        "json": '{"private_key": "' + "\\n".join([begin, *lines, end]) + '\\n"}',
+        "yaml": "key: |\n    " + "\n    ".join([begin, *lines, end]),
+        "dashes": "-" * 60 + "\n" + "\n".join(lines) + "\nmore",
+        "path": "key/" + key + " more",
+        "hex": "x " + made_up_key().hex() + " more",
+    }
+    for name, text in layouts.items():
+        first = made_up_key().hex() if name == "hex" else lines[0]
+        last = made_up_key().hex() if name == "hex" else lines[-1]
+        spans = [(a, b) for a, b, kind in credentials.find_secrets(text) if kind == "key"]
+        assert spans == [(text.index(first), text.rindex(last) + len(last))], name
+    assert not [s for s in credentials.find_secrets("MIGHAgEA" + "A" * 300 + " MIIBVQIB" * 50) if s[2] == "key"]
+
+
+def test_keys_without_gaps_take_time_in_proportion():
+    key = base64.b64encode(made_up_key()).decode().rstrip("=")
+    for count in (1, 400, 3200):
+        assert len([s for s in credentials.find_secrets(key * count) if s[2] == "key"]) == count
+
+
 def test_smallest_hashes_of_all_stretches():
     values = np.random.default_rng(3).integers(0, 100, 200)
     for among in (1, 2, 7, 46, 64, 200):

@@ -13,7 +13,6 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +27,18 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _JWT = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# A run of encoded characters, in one line or folded over several of equal indent.
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
-_HEX_BYTES = re.compile(r"(?:[0-9a-f]{2})+|(?:[0-9A-F]{2})+")
+# How the version number at the start of a private key looks in base64 and in hex, after a length of one to three bytes; and
+# the first bytes of an OpenSSH key.
+_KEY_START = re.compile(
+    r"M[A-H][AEIMQUYcgkosw048]CAQ|MI[E-H][A-Za-z0-9+/_-]AgE|MII[A-Za-z0-9+/_-]{2}[AQgw]IB|b3BlbnNzaC1rZXktdjEA"
+    r"|(?:30[0-7][0-9A-Fa-f]|3081[0-9A-Fa-f]{2}|3082[0-9A-Fa-f]{4})0201|6[Ff]70656[Ee]7373682[Dd]6[Bb]65792[Dd]763100"
+)
+# The next characters of an encoded key by their bits, also after a line break, written as such or as \n, and an indent.
+_BREAK = r"(?:(?:(?:\\r)?\\n|\r?\n)[\x20\t]*)?"
+_NEXT = {6: re.compile(_BREAK + "([A-Za-z0-9+/_-]{1,256})"), 4: re.compile(_BREAK + "([0-9A-Fa-f]{1,256})")}
 _PADDING = re.compile(r"={0,2}")
+# Fewest characters of an encoded key.
+_KEY_CHARACTERS = 40
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{40}")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -102,27 +109,42 @@ def key_size(data: bytes) -> int:
     return outer[2] if whole else 0
 
 
-def _key_end(text: str) -> int:
-    """Where the encoded key that ``text`` starts with ends, or 0. Other text may follow it."""
-    plain = re.sub(r"\s", "", text).rstrip("=")
-    digits = _HEX_BYTES.match(plain)
+def _take(text: str, at: int, bits: int, size: int) -> tuple[bytes, int]:
+    """Up to ``size`` bytes encoded from ``at`` on, and where their characters end."""
+    parts, left = [], -(-8 * size // bits)
+    while left and (m := _NEXT[bits].match(text, at)):
+        parts.append(m[1][:left])
+        left, at = left - len(parts[-1]), m.start(1) + len(parts[-1])
+    plain = "".join(parts)
     # A single character over is part of no byte.
-    for encoded, bits in ((digits[0] if digits else "", 4), (plain[: len(plain) - (len(plain) % 4 == 1)], 6)):
-        data = bytes.fromhex(encoded) if bits == 4 else _from_base64(encoded)
-        if size := key_size(data):
-            last = next(islice(re.finditer(r"\S", text), -(-8 * size // bits) - 1, None))
-            return last.end() + len(_PADDING.match(text, last.end())[0])
-    return 0
+    data = _from_base64(plain[: len(plain) - (len(plain) % 4 == 1)]) if bits == 6 else bytes.fromhex(plain[: len(plain) // 2 * 2])
+    return data[:size], at
+
+
+def _key_end(text: str, at: int) -> int:
+    """Where the encoded key that starts at ``at`` ends, or 0. No more is decoded than its own lengths ask for."""
+    bits = 6 if text[at] in "Mb" else 4
+    head, _ = _take(text, at, bits, 4)
+    if head[:1] == b"0":
+        wide = max(0, head[1] - 0x80)
+        size = 2 + wide + int.from_bytes(head[2 : 2 + wide], "big") if wide else 2 + head[1]
+        whole = key_size(_take(text, at, bits, size)[0])
+    else:
+        size, whole = 1024, 0
+        while (whole := key_size(_take(text, at, bits, size)[0])) == size:
+            size *= 2
+    end = _take(text, at, bits, whole)[1]
+    return _PADDING.match(text, end).end() if end - at >= _KEY_CHARACTERS else 0
 
 
 def _keys(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each encoded key."""
+    """Start and end of each encoded key, whatever stands before and after it."""
     at = 0
-    while m := _ENCODED.search(text, at):
-        end = _key_end(m[0])
+    while m := _KEY_START.search(text, at):
+        end = _key_end(text, m.start())
         if end:
-            yield m.start(), m.start() + end
-        at = m.start() + end if end else m.end()
+            yield m.start(), end
+        at = end or m.start() + 1
 
 
 def is_signed_token(text: str) -> bool:
