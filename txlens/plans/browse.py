@@ -112,9 +112,12 @@ def browse_count(
     )
 
 
-def fraud_distribution(rows: DataFrame) -> DataFrame:
-    """Rows per non-null label with the percent of all labelled rows, most frequent first."""
-    counts = rows.where(F.col("tx_fraud").isNotNull()).groupBy("tx_fraud").agg(F.count(F.lit(1)).alias("n"))
+def fraud_distribution(rows: DataFrame, n: Column | None = None) -> DataFrame:
+    """Rows per non-null label with the percent of all labelled rows, most frequent first.
+
+    ``n`` says how many transactions a row stands for, one by default.
+    """
+    counts = rows.where(F.col("tx_fraud").isNotNull()).groupBy("tx_fraud").agg(F.sum(F.lit(1) if n is None else n).alias("n"))
     # One row per distinct label: a global window over it stays small.
     whole = Window.partitionBy()
     return (

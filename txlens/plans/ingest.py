@@ -8,6 +8,8 @@ An upload store is a folder with these tables:
 - ``uploads``: the uploads that each load took in;
 - ``loads``: the loads that came to their end.
 
+A store of browse totals (``txlens.plans.totals``) has ``counts``, ``uploads`` and ``loads``.
+
 Each load writes into partitions of its own and enters itself in ``loads`` last. Readers
 see finished loads only, so what a stopped load left behind never counts, and the next
 load takes its uploads in again. One load may run at a time.
@@ -58,6 +60,7 @@ STORE_SCHEMAS = {
     "description string, file_path string, load string",
     "uploads": "upload_id bigint, load string",
     "loads": "load string",
+    "counts": "dataset_id bigint, tx_month string, customer_id bigint, tx_fraud int, n bigint, load string",
 }
 
 
@@ -109,6 +112,11 @@ def ingest_uploads(lines: DataFrame, store: str, forms: DataFrame | None = None,
     add(rows.withColumn("published", F.col("dataset_id").isNotNull()).hint("rebalance", "tx_month"), "rows", "published", "tx_month")
     add(rejects, "rejects")
     add(new.select("upload_id").distinct(), "uploads")
+    finish_load(spark, store, load)
+
+
+def finish_load(spark: SparkSession, store: str, load: str) -> None:
+    """Make the rows of ``load`` visible to readers of ``store``."""
     # One row in one file: it is there or not.
     spark.range(1).select(F.lit(load).alias("load")).coalesce(1).write.mode("append").parquet(f"{store}/loads")
 

@@ -59,6 +59,7 @@ def header_info(lines: DataFrame) -> DataFrame:
         "upload_id",
         "header_line",
         "names",
+        F.col("__raw_names").alias("own_names"),
         F.size("names").alias("n_fields"),
         *[positions[c].alias(f"pos_{c}") for c in KNOWN_COLUMNS],
         missing.alias("missing"),
@@ -80,7 +81,8 @@ def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     """Every non-empty data line of accepted and refused uploads, with its checks.
 
     Adds ``reason`` (null for a good line: 'field_count', 'bad_id', 'bad_time',
-    'bad_amount' or 'bad_integer' otherwise) and the typed columns.
+    'bad_amount' or 'bad_integer' otherwise) and the typed columns. ``own_names`` and
+    ``fields`` are the header's names and the line's fields as the file has them.
     """
     headers = header_info(lines) if headers is None else headers
     data = lines.where(F.col("line_no") > 1).withColumn("__clean", clean_line("line")).where(F.col("__clean") != "")
@@ -110,6 +112,8 @@ def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
         ints[1].try_cast("bigint").alias("terminal_id"),
         amount.try_cast("double").alias("tx_amount"),
         ints[2].try_cast("int").alias("tx_fraud"),
+        "own_names",
+        "fields",
     )
 
 
