@@ -4,6 +4,7 @@ import base64
 import gzip
 import json
 import random
+import re
 
 import numpy as np
 import pytest
@@ -312,6 +313,33 @@ modification, are permitted provided that the following conditions are met:"""
     assert sorted((r.doc_id, r.position, r.family) for r in found) == [(100, 1, "gpl"), (101, 0, "bsd"), (102, 2, "mit"), (103, 1, "mit")]
 
 
+def test_licence_wordings_that_are_not_learnt(spark):
+    """Notices in words that are neither learnt from nor templates, and texts that only mention licences."""
+    notices = {
+        "mit": ["/* SPDX-License-Identifier: MIT */", "The MIT License"],
+        "apache": ["Apache License\nVersion 2.0, January 2004"],
+        "lgpl": ["This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by"],
+        "agpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published"],
+        "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse\nPublic License 2.0"],
+        "proprietary": ["This document is confidential and may not be\ncopied without written consent"],
+    }
+    others = ["I like the general public and my driving licence", "The MIT campus is large", "SPDX-License-Identifier: Zlib"]
+    wanted = [family for family, texts in notices.items() for _ in texts]
+    texts = [t for ts in notices.values() for t in ts] + others
+    plain = [(100 + i, " ".join(words(i, 12))) for i in range(180)]
+    found = licences.scan(spark, spark.createDataFrame(list(enumerate(texts)) + plain, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.position, r.family) for r in found) == [(i, 0, family) for i, family in enumerate(wanted)]
+    assert not {t for _, t in licences.examples()} & {t for ts in licences.NOTICES.values() for t in ts}
+
+
+def test_telling_words_are_in_every_confirmed_notice():
+    telling = set(licences.telling_words())
+    for notice in (t for texts in licences.NOTICES.values() for t in texts):
+        found = re.findall(r"[^\W_]+", notice.lower())
+        pairs = set(zip(found, found[1:]))
+        assert len([p for p in pairs if telling.isdisjoint(p)]) < licences.CONFIRMED * len(pairs)
+
+
 def test_register_agreement_follows_similarity():
     values = np.random.default_rng(1).integers(0, 1 << 63, 1500, dtype=np.uint64)
     assert abs((neardup.registers(values[:1250]) == neardup.registers(values[250:])).mean() - 1000 / 1500) < 0.12
