@@ -76,3 +76,8 @@ def test_fraud_cases_with_a_busy_card(spark):
         rows.append((rng.randint(1, 390), 1, i, str(at), card, rng.choice([None, *range(80)]), rng.choice([None, float("nan"), 2.5]), 1, 1))
     check_cases(spark.createDataFrame(rows + rows[:20], TRANSACTIONS_SCHEMA), 1)
     assert investigation.with_fraud_case(spark.createDataFrame([], TRANSACTIONS_SCHEMA)).count() == 0
+
+
+def test_purchases_are_not_joined_with_frauds(spark, sf0001):
+    plan = investigation.run_common_purchase_points(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 3 and "Join" not in plan

@@ -24,18 +24,9 @@ def common_purchase_points(transactions: DataFrame, days: int = 30) -> DataFrame
     rows = transactions.select("customer_id", "terminal_id", "tx_fraud", valid_time().alias("tx_time")).where(
         "customer_id IS NOT NULL AND terminal_id IS NOT NULL AND tx_time IS NOT NULL AND tx_fraud IN (0, 1)"
     )
-    visits = rows.where("tx_fraud = 0").select("terminal_id", "customer_id").distinct()
-    # Only customers with a fraud can have one ahead.
-    victims = rows.join(rows.where("tx_fraud = 1").select("customer_id").distinct(), "customer_id", "left_semi")
-    victims = materialize(victims.withColumn("visit", F.struct("customer_id", "terminal_id")), "fraud-victims")
-    counted = {"frauds": F.col("tx_fraud"), "purchases": 1 - F.col("tx_fraud")}
-    spans = {"now": (0, 1), "ahead": (-days * DAY, 0)}
-    here = trailing_totals(victims, "visit", "tx_time", counted, spans).where("purchases_now > 0")
-    anywhere = trailing_totals(victims, "customer_id", "tx_time", {"all_frauds": F.col("tx_fraud")}, {"ahead": spans["ahead"]})
-    followed = here.select("visit.*", "tx_time", "frauds_ahead").join(anywhere, ["customer_id", "tx_time"]).where("all_frauds_ahead > frauds_ahead")
-    customers = visits.withColumn("defrauded", F.lit(False)).unionByName(followed.select("terminal_id", "customer_id", F.lit(True).alias("defrauded")))
+    ahead = trailing_totals(rows, "customer_id", "tx_time", {"frauds": F.col("tx_fraud")}, {"ahead": (-days * DAY, 0)}, same="terminal_id")
     return (
-        customers.groupBy("terminal_id", "customer_id").agg(F.bool_or("defrauded").alias("defrauded"))
+        ahead.where("tx_fraud = 0").groupBy("terminal_id", "customer_id").agg(F.bool_or(F.col("frauds_ahead") > F.col("frauds_ahead_same")).alias("defrauded"))
         .groupBy("terminal_id").agg(F.count(F.lit(1)).alias("n_customers"), F.count_if("defrauded").alias("n_defrauded"))
         .withColumn("share", F.col("n_defrauded") / F.col("n_customers"))
     )
