@@ -28,3 +28,12 @@ def test_competing_versions(spark):
     assert str(found[2].tx_amount) == "nan" and found[2].customer_id == 1
     assert sorted((r.transaction_id, r.tx_datetime) for r in review.collect()) == [(2, "a"), (2, "b")]
     assert settlement.settle_store(spark.createDataFrame([], TRANSACTIONS_SCHEMA))[0].count() == 0
+
+
+def test_only_transactions_sent_again_are_compared(spark, monkeypatch):
+    rows = [(t, 1, t, "a", 1, 1, float("nan"), 0, None) for t in range(50)]
+    compared = []
+    monkeypatch.setattr(settlement, "settle_transactions", lambda versions, settle=settlement.settle_transactions: compared.append(versions.count()) or settle(versions))
+    settled, review = settlement.settle_store(spark.createDataFrame(rows * 2 + [(7, 1, 99, "b", 1, 1, 2.0, 1, None)], TRANSACTIONS_SCHEMA))
+    assert compared == [2] and review.isEmpty()
+    assert settled.count() == 50 and settled.where("n_versions = 2").first().tx_datetime == "b"

@@ -47,10 +47,20 @@ def competing_versions(versions: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def settle_store(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Settle ``transactions`` and store the result and, for review, its competing versions; returns both."""
-    versions = materialize(distinct_transactions(transactions).select(*TRANSACTION_COLUMNS), "transaction-versions")
+    """Settle ``transactions`` and store the result and, for review, its competing versions; returns both.
+
+    Most transactions have one version. These are known by their smallest and greatest row being
+    equal, so that only the others' rows are gathered and compared.
+    """
+    row = F.struct(*[c for c in TRANSACTION_COLUMNS if c not in KEY])
+    found = transactions.groupBy(*KEY).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    found = materialize(found.select(*KEY, *[f"high.{c}" for c in SETTLED_COLUMNS], F.col("low").eqNullSafe(F.col("high")).alias("settled")), "transactions")
+    once = found.where("settled").withColumn("n_versions", F.lit(1).cast("long"))
+    sent_again = transactions.join(found.where("NOT settled").select(*KEY), KEY, "left_semi")
+    versions = materialize(distinct_transactions(sent_again).select(*TRANSACTION_COLUMNS), "transaction-versions")
     settled = materialize(settle_transactions(versions), "settled-transactions")
-    return settled.drop("row_index"), materialize(competing_versions(versions, settled), "competing-versions")
+    both = settled.drop("row_index").unionByName(once)
+    return both, materialize(competing_versions(versions, settled), "competing-versions")
 
 
 def run_settle_transactions(spark: SparkSession, folder: str) -> DataFrame:
