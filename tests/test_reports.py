@@ -1,7 +1,8 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from txlens.plans import profile, quality, reports, sketches
+from txlens.plans import profile, quality, reports, sketches, training
+from txlens.sources.tables import read_transactions
 
 CASES = [
     (reports.run_monthly_label_distribution, reports.MONTHLY_LABEL_DISTRIBUTION_SQL),
@@ -135,3 +136,17 @@ def test_sketches_on_odd_tables(spark, odd):
     test_quantiles_within_rank_bound(spark, odd)
     test_median_per_customer_within_rank_bound(spark, odd)
     test_heavy_hitters(spark, odd)
+
+
+def test_different_rows_are_not_collected_before_the_shuffle(spark, sf0001):
+    """Reading tasks hand their rows on, however many there are in a row group."""
+    transactions = read_transactions(spark, sf0001)
+    for grouped in (quality.distinct_transactions(transactions), quality.transaction_conflicts(transactions), training.training_rows(transactions)):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
+def test_equal_rows_meet_whatever_their_zeros_and_nulls(spark):
+    rows = [(1, 0.0), (1, -0.0), (1, None), (1, None), (1, float("nan")), (1, float("nan")), (None, 0.0), (None, 0.0)]
+    table = spark.createDataFrame(rows, "id bigint, amount double").repartition(8)
+    assert sorted(r.n_copies for r in quality.distinct_transactions(table, ["id", "amount"]).collect()) == [2, 2, 2, 2]

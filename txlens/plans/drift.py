@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txlens.functions.labels import amount_is_number
 from txlens.functions.times import TIME_FEATURES, month_text, valid_time
+from txlens.operators.grouping import together
 from txlens.operators.ordering import prefix_sums
 from txlens.plans.scoring import first_deliveries
 from txlens.plans.sqlparts import VALID_LOCAL_TIME_SQL
@@ -34,7 +35,7 @@ def input_drift(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     live = first_deliveries(requests).withColumn("received_month", month_text("received_at"))
     live = materialize(live.select("received_month", "tx_amount", "tx_datetime"), "live-inputs")
     monthly = materialize(input_values(live, "received_month"), "live-values")
-    stored = input_values(transactions.dropDuplicates())
+    stored = input_values(together(transactions).dropDuplicates())
     # Every value on either side, with how often it is stored.
     values = stored.unionByName(monthly.select("input", "value").distinct().withColumn("n", F.lit(0).cast("long"))).groupBy("input", "value").agg(F.sum("n").alias("n"))
     below = materialize(prefix_sums(values, ["input"], "value", ["n"]), "stored-shares").withColumnsRenamed({"n": "stored", "n_before": "stored_before"})
