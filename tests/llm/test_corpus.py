@@ -300,6 +300,12 @@ def test_licences(spark):
     assert found == {100: (1, "mit"), 101: (0, "apache")}
 
 
+def test_licences_are_learnt_from_all_plain_paragraphs(spark):
+    rows = [(i, f"The project of day {i} was fine\n\nIt rained later") for i in range(10_000)] + [(-1, "Released under the MIT License."), (-2, None)]
+    model, _ = licences.learn(spark, spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert model.stages[-1].summary.predictions.count() == 20_000 + len(licences.examples())
+
+
 def test_wrapped_licences(spark):
     gpl = """ * This program is free software: you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by

@@ -1,9 +1,9 @@
 """Finding licence notices: a paragraph classifier, confirmed by comparison with templates.
 
-A logistic regression on word n-grams learns the licence families from the examples below,
-and from paragraphs of documents without telling words of any notice. The probability needed is
-set on further such paragraphs. A prediction stands if enough of one notice of its family
-is found in the paragraph. Each line is a paragraph, and so is a line with those after it
+A logistic regression on the examples' words and word pairs learns the licence families from the
+examples below, and from all paragraphs of documents without telling words of any notice. The
+probability needed is set on all of these paragraphs too. A prediction stands if enough of one
+notice of its family is found in the paragraph. Each line is a paragraph, and so is a line with those after it
 where a notice is wrapped over them. Texts that share no telling word with any notice can't
 be confirmed, whatever the classifier says, and are left out first.
 """
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txlens.operators.ordering import paginate
 from txlens.session import materialize
 from txlens.sources.tables import read_table
 
@@ -130,14 +131,17 @@ TEXTS = {
     ],
 }
 FAMILIES = [None, *sorted(NOTICES)]
-# Paragraphs without a licence that are learnt from, about; as many set the probability needed.
-SAMPLE_PARAGRAPHS = 4000
+# Weight of all paragraphs without a licence together, and of each example.
+PLAIN_WEIGHT, EXAMPLE_WEIGHT = 4000.0, 100.0
+# One in so many paragraphs without a licence may exceed the probability needed.
+PLAIN_PER_MISTAKE = 1000
 # Share of a notice's word pairs that must be in the paragraph.
 CONFIRMED = 0.6
 # Words that are in too many other texts to tell notices apart.
 _FREQUENT = {"by", "under", "any", "all", "following", "version", "general", "public"}
-# Paragraphs with these words are no examples of text without a licence.
-_MENTIONS = r"(?i)licen[cs]|copyright|\brights\b|permi(t|ssion)|redistribut"
+# Paragraphs with these, or with the word "rights", are no examples of text without a licence.
+_MENTIONS = ["licenc", "licens", "copyright", "permit", "permission", "redistribut"]
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
 def examples() -> list[tuple[str | None, str]]:
@@ -169,7 +173,7 @@ def _may_hold_notice(text: str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda w: w != "")
 
 
 def _pairs(words: Column) -> Column:
@@ -235,25 +239,43 @@ def _family_chances(scored: DataFrame) -> DataFrame:
     return chances.withColumn("family", F.element_at(families, F.array_position("chances", F.col("probability")).cast("int")))
 
 
+def plain_paragraphs(docs: DataFrame, known: list[str]) -> DataFrame:
+    """``terms`` of all paragraphs with words but without a licence, as far as they are ``known``; there may be none."""
+    array = lambda texts: F.array(*map(F.lit, texts))
+    lines = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.struct(line.alias("line"), F.split(line, _BETWEEN_WORDS).alias("words")))
+    texts = _computed(docs.select("text"), lines=lines)
+    # Lines of a wrapped notice look plain, so texts that may hold one are no examples.
+    plain = texts.where(~F.exists("lines", lambda line: F.arrays_overlap(line["words"], array(telling_words())))).select(F.inline("lines"))
+    mentions = F.array_contains("words", "rights")
+    for part in _MENTIONS:
+        mentions = mentions | F.col("line").contains(part)
+    # Words that are known or in a known pair.
+    single = sorted({word for term in known for word in term.split(" ")})
+    plain = _computed(plain.where(~mentions & (F.array_max("words") != "")).select("words"), own=F.transform("words", lambda w: F.when(w.isin(single), w)))
+    pairs = F.zip_with("own", F.slice("own", 2, F.size("own")), lambda a, b: F.concat(a, F.lit(" "), b))
+    return plain.select(F.filter(F.concat("own", pairs), lambda term: term.isin(known)).alias("terms"))
+
+
 def learn(spark: SparkSession, docs: DataFrame) -> tuple[PipelineModel, float]:
     """The classifier and the probability that a notice must exceed."""
-    n = max(1, docs.count())
-    some = docs.where(F.pmod(F.xxhash64(F.lit("licence"), "doc_id"), F.lit(n)) < SAMPLE_PARAGRAPHS)
-    # Lines of a wrapped notice look plain, so texts that may hold one are no examples.
-    plain = paragraphs(some.where(~_may_hold_notice("text"))).where(~F.col("paragraph").rlike(_MENTIONS)).withColumn("order", F.xxhash64("paragraph", "doc_id", "position"))
-    plain = materialize(plain.orderBy("order").limit(2 * SAMPLE_PARAGRAPHS), "paragraph-sample")
     written = spark.createDataFrame([(float(FAMILIES.index(family)), text) for family, text in examples()], "label double, paragraph string")
-    written = _with_terms(written).withColumn("weight", F.lit(100.0))
-    negative = plain.where("order % 2 = 0")
+    written = _with_terms(written).withColumn("weight", F.lit(EXAMPLE_WEIGHT))
+    # Terms that are in no example can't tell families apart, and words like "be" only do so in pairs. Without them a paragraph is small.
+    common = StopWordsRemover.loadDefaultStopWords("english")
+    known = sorted(r["term"] for r in written.select(F.explode("terms").alias("term")).where(~F.col("term").isin(common)).distinct().collect())
+    terms = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features").setBinary(True)
+    plain = materialize(terms.transform(plain_paragraphs(docs, known)).select("features", F.size("terms").alias("known")), "plain-paragraphs")
+    n = plain.count()
     # Few plain paragraphs weigh as much as many, so that the odds don't depend on the table's size.
-    weight = SAMPLE_PARAGRAPHS / max(1, negative.count())
-    negative = negative.select(F.lit(0.0).alias("label"), "paragraph", "terms", F.lit(weight).alias("weight"))
-    model = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 13, binary=True),
-        LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=25),
-    ]).fit(written.unionByName(negative))
-    checks = _family_chances(model.transform(plain.where("order % 2 != 0"))).agg(F.percentile("probability", F.lit(0.999)))
-    return model, max(0.5, checks.first()[0] or 0.0)
+    # Those without a known term say nothing about any, and are never taken for a notice.
+    negative = plain.where("known > 0").select(F.lit(0.0).alias("label"), "features", F.lit(PLAIN_WEIGHT / max(1, n)).alias("weight"))
+    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=25).fit(
+        terms.transform(written).select("label", "features", "weight").unionByName(negative)
+    )
+    likely = _family_chances(model.transform(plain)).where("probability > 0.5").select("probability")
+    # The highest that no more than the allowed mistakes exceed.
+    needed = paginate(likely, [F.desc("probability")], start=n // PLAIN_PER_MISTAKE, length=1).first()
+    return PipelineModel([terms, model]), needed["probability"] if needed else 0.5
 
 
 def scan(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -265,6 +287,7 @@ def scan(spark: SparkSession, docs: DataFrame) -> DataFrame:
     model, needed = learn(spark, docs)
     # Copies of a document id with other texts stay apart.
     docs = docs.where(_may_hold_notice("text")).select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc_id"), "text")
+    docs = materialize(docs, "texts-with-telling-words")
     lines = paragraphs(docs).where(_may_hold_notice("paragraph")).withColumn("until", F.col("position"))
     found = _family_chances(model.transform(lines.unionByName(wrapped_notices(docs)))).where(F.col("probability") > needed)
     known = F.create_map(*[x for f, texts in NOTICES.items() for x in (F.lit(f), F.array(*[_pairs(_words(F.lit(t))) for t in texts]))])
